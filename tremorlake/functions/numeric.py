@@ -39,50 +39,27 @@ def lenient_long(text: Column | str) -> Column:
 
 
 # Java renders doubles below 1e-3 or from 1e7 in scientific notation ("5.0E-4"), while
-# the documents write them in plain or Python-style notation ("0.0005", "1e-05",
-# "12345678.0").  These patterns restore the document's spelling of such numbers.
-_SCI = r"^(-?)([0-9])\.([0-9]+)E(-?)([0-9]+)$"
+# the documents write them in plain notation up to those limits ("0.0005",
+# "12345678.0") and in Python's short scientific form beyond ("1e-05", "1e+16").
+_JAVA_SCI = r"^-?[0-9]\.[0-9]+E-?[0-9]+$"
 
 
 def json_number_text(text: Column | str) -> Column:
-    """Text of a JSON value as the document writes it.
+    """Text of a JSON value as the document spells it.
 
     The JSON reader renders a number it reads into a text field with Java's
-    ``Double.toString``; this turns its scientific forms back into the plain notation
-    of the feed (four leading zeros after the point for 1e-4 .. 1e-3, ``e-0N`` for
-    smaller values, plain digits with ``.0`` from 1e7 up to 1e16).  Other text is kept.
+    ``Double.toString``.  Its scientific forms are turned back into the feed's
+    spelling: plain decimals for 1e-4 <= |x| < 1e16, ``1.5e-05`` / ``1e+16`` beyond.
+    Any other text is returned unchanged.
     """
     t = _col(text)
-    sign = F.regexp_extract(t, _SCI, 1)
-    lead = F.regexp_extract(t, _SCI, 2)
-    frac = F.regexp_extract(t, _SCI, 3)
-    negative_exp = F.regexp_extract(t, _SCI, 4) == F.lit("-")
-    exp = F.regexp_extract(t, _SCI, 5).try_cast("int")
-    frac_or_empty = F.when(frac == F.lit("0"), F.lit("")).otherwise(frac)
-    digits = F.concat(lead, frac_or_empty)
-
-    small_plain = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), exp - 1), digits)
-    small_sci = F.concat(
-        sign, lead,
-        F.when(frac_or_empty == F.lit(""), F.lit("")).otherwise(F.concat(F.lit("."), frac_or_empty)),
-        F.lit("e-"), F.lpad(exp.cast("string"), 2, "0"),
-    )
-    big_plain = F.when(
-        F.length(frac_or_empty) <= exp,
-        F.concat(sign, digits, F.repeat(F.lit("0"), exp - F.length(frac_or_empty)), F.lit(".0")),
-    ).otherwise(
-        F.concat(sign, F.substring(digits, 1, exp + 1), F.lit("."), F.substr(digits, exp + 2))
-    )
-    big_sci = F.concat(
-        sign, lead,
-        F.when(frac_or_empty == F.lit(""), F.lit("")).otherwise(F.concat(F.lit("."), frac_or_empty)),
-        F.lit("e+"), F.lpad(exp.cast("string"), 2, "0"),
-    )
-    is_sci = t.rlike(_SCI)
+    exponent = F.substring_index(t, "E", -1).try_cast("int")
+    plain = F.regexp_replace(
+        F.regexp_replace(t.try_cast("decimal(38,18)").cast("string"), "0+$", ""), "[.]$", ".0")
+    short = F.regexp_replace(F.regexp_replace(t, "[.]0E", "E"), "E(-?)([0-9])$", "E$10$2")
+    python_sci = F.regexp_replace(F.regexp_replace(short, "E-", "e-"), "E([0-9])", "e+$1")
     return (
-        F.when(~is_sci | t.isNull(), t)
-        .when(negative_exp & (exp <= 4), small_plain)
-        .when(negative_exp, small_sci)
-        .when(exp < 16, big_plain)
-        .otherwise(big_sci)
+        F.when(~t.rlike(_JAVA_SCI), t)
+        .when((exponent <= -5) | (exponent >= 16), python_sci)
+        .otherwise(plain)
     )

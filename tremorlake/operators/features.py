@@ -38,8 +38,10 @@ def property_text(exploded: DataFrame, keep: tuple[str, ...] = ("snapshot_id", "
     for name in PROPERTY_NAMES:
         if name in EPOCH_PROPERTIES:
             cols.append(lenient_long(_prop(name)).alias(name))
-        else:
+        elif name in FLOAT_PROPERTIES or name in INT_PROPERTIES:
             cols.append(json_number_text(_prop(name)).alias(name))
+        else:
+            cols.append(_prop(name).alias(name))
     return exploded.select(*keep, *cols)
 
 
