@@ -47,6 +47,8 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 
 def assert_same(df, data_dir: str, sql: str) -> None:
     got, want = rows_of(df), sql_rows(data_dir, sql)
-    missing = [r for r in want if r not in set(got)][:3]
-    extra = [r for r in got if r not in set(want)][:3]
-    assert got == want, f"{len(got)} rows vs {len(want)}; missing {missing}; extra {extra}"
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:3]
+        extra = [r for r in got if r not in want_set][:3]
+        raise AssertionError(f"{len(got)} rows vs {len(want)}; missing {missing}; extra {extra}")

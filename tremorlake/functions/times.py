@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from tremorlake.config import MS_PER_DAY, to_utc_instant
 
-_EPOCH_NTZ = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -33,7 +36,7 @@ def utc_date_of_epoch_ms(ms: Column | str) -> Column:
 
 
 def _utc_wall_clock(seconds: Column) -> Column:
-    return F.timestamp_add("SECOND", seconds, _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", seconds, _epoch_ntz())
 
 
 def epoch_to_utc_text(ms: Column | str) -> Column:

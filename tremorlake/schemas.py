@@ -118,4 +118,14 @@ LAYOUT_C_DDL = (
 
 
 def column_names(ddl: str) -> list[str]:
-    return [f.name for f in T.StructType.fromDDL(ddl).fields]
+    """Top-level column names of a ``name TYPE, ...`` schema string (no session needed)."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].split()[0].strip("`"))
+            start = i + 1
+    return names
