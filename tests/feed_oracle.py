@@ -49,7 +49,7 @@ def area_suffix(place):
     if place is None:
         return None
     i = place.find("of")
-    return place[i + 2:] if i >= 0 else place[2:]
+    return place[i + 3:] if i >= 0 else place[2:]
 
 
 def ms_to_dt(ms):

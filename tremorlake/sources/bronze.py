@@ -13,6 +13,7 @@ break inside a string, so its meaning is unchanged and each document is one line
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,14 +43,34 @@ def _typed_partitions(df: DataFrame) -> DataFrame:
     })
 
 
+_LINES_SCHEMA = "value STRING, source_id BIGINT, feed STRING, run_date DATE"
+_MANIFEST_SCHEMA = (
+    "snapshot_id BIGINT, fetched_at TIMESTAMP, url STRING, http_status INT, "
+    "source_id BIGINT, feed STRING, run_date DATE"
+)
+
+
+def _read_or_empty(spark: SparkSession, read, schema: str) -> DataFrame:
+    try:
+        return read()
+    except AnalysisException:  # nothing landed yet under this root
+        return spark.createDataFrame([], schema)
+
+
 def read_bronze_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every landed line with its folder's source, feed and run date: ``body`` is the line."""
-    lines = spark.read.option("basePath", f"{root}/documents").text(f"{root}/documents")
+    folder = f"{root}/documents"
+    lines = _read_or_empty(
+        spark, lambda: spark.read.schema(_LINES_SCHEMA).option("basePath", folder).text(folder),
+        _LINES_SCHEMA)
     return _typed_partitions(lines).withColumnRenamed("value", "body")
 
 
 def read_bronze_manifest(spark: SparkSession, root: str) -> DataFrame:
-    manifest = spark.read.option("basePath", f"{root}/manifest").parquet(f"{root}/manifest")
+    folder = f"{root}/manifest"
+    manifest = _read_or_empty(
+        spark, lambda: spark.read.schema(_MANIFEST_SCHEMA).option("basePath", folder).parquet(folder),
+        _MANIFEST_SCHEMA)
     return _typed_partitions(manifest)
 
 

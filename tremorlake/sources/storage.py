@@ -9,7 +9,9 @@ failed write raises; nothing is only logged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
@@ -23,9 +25,20 @@ def write_silver(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("run
     write_partitions(df, path, partition_by)
 
 
-def read_silver(spark: SparkSession, path: str, **partition_values) -> DataFrame:
-    """Silver rows of the given partition values; other partitions are never listed or read."""
-    df = spark.read.option("basePath", path).parquet(path)
+def read_silver(spark: SparkSession, path: str, schema: StructType | None = None,
+                **partition_values) -> DataFrame:
+    """Silver rows of the given partition values; other partitions are never listed or read.
+
+    With a ``schema`` (data and partition columns), a silver folder that holds no
+    rows yet reads as an empty frame instead of failing.
+    """
+    try:
+        reader = spark.read.option("basePath", path)
+        df = (reader.schema(schema) if schema is not None else reader).parquet(path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        df = spark.createDataFrame([], schema)
     for name, value in partition_values.items():
         df = df.where(F.col(name) == F.lit(value))
     return df
