@@ -11,29 +11,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with optional sign, fraction and exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number with optional sign, fraction and exponent, white space around it.
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _trimmed(c: Column | str) -> Column:
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
-
-
 def lenient_double(text: Column | str) -> Column:
-    """Double value of numeric text; null for anything that is not a decimal number."""
-    t = _trimmed(text)
+    """Double value of numeric text; null for anything that is not a decimal number.
+
+    The pattern guard keeps out what a plain cast would also accept (``NaN``,
+    ``Infinity``, ``1d``); the cast itself trims surrounding white space.
+    """
+    t = _col(text)
     return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
 
 
 def lenient_long(text: Column | str) -> Column:
     """Integer value of numeric text, truncated toward zero (``"-3.7"`` gives -3)."""
-    t = _trimmed(text)
+    t = _col(text)
     exact = F.when(t.rlike(_INTEGER), t.try_cast("bigint"))
     return F.coalesce(exact, lenient_double(t).try_cast("bigint"))
 

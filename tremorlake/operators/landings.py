@@ -34,13 +34,27 @@ def distinct_landings(snapshots: DataFrame, inline_limit: int = INLINE_ID_LIMIT)
     )
     ids = [r.snapshot_id for r in repeated.limit(inline_limit + 1).collect()]
     if not ids:
-        return snapshots
+        return spread_landings(snapshots)
     if len(ids) > inline_limit:
         return snapshots.dropDuplicates(["snapshot_id"])
     listed = F.col("snapshot_id").isin(ids)
     singles = snapshots.where(~listed)
     copies = snapshots.where(listed).dropDuplicates(["snapshot_id"])
-    return singles.unionByName(copies)
+    return spread_landings(singles.unionByName(copies))
+
+
+def spread_landings(landings: DataFrame) -> DataFrame:
+    """Give body parsing at least one task per core.
+
+    Parquet splits by compressed size, and a few compressed megabytes of landings can
+    hold many megabytes of JSON to parse.  When the scan yields fewer partitions than
+    the cluster has cores, the landings are spread by ``snapshot_id``; otherwise (the
+    usual case on large inputs) they are left where they are.
+    """
+    cores = landings.sparkSession.sparkContext.defaultParallelism
+    if landings.rdd.getNumPartitions() >= cores:
+        return landings
+    return landings.repartition(cores, "snapshot_id")
 
 
 def latest_landings(
@@ -120,7 +134,11 @@ def rejected_documents(parsed: DataFrame) -> DataFrame:
 
 
 def explode_features(documents: DataFrame, keep: tuple[str, ...] = ("snapshot_id",)) -> DataFrame:
-    """One row per element of each document's ``features``: ``keep`` columns, ``pos``, ``feature``."""
-    return documents.select(
-        *keep, F.posexplode(F.col("features")).alias("pos", "feature")
-    )
+    """One row per element of each document's ``features``: ``keep`` columns, ``pos``, ``feature``.
+
+    The outer form is used and its padding rows dropped afterwards: for the inner form
+    Spark infers a ``size(features) > 0`` filter below the generator, which would parse
+    every body a second time.
+    """
+    exploded = documents.select(*keep, F.posexplode_outer(F.col("features")).alias("pos", "feature"))
+    return exploded.where(F.col("pos").isNotNull())

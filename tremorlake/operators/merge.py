@@ -40,8 +40,13 @@ def upsert_by_id(spark: SparkSession, path: str, best: DataFrame, key: str = "id
     """Insert new ids and replace stored rows an incoming row is strictly newer than."""
     stored = _stored(spark, path)
     if stored is None:
-        write_partitions(best, path, (partition,))
+        write_partitions(best, path, (partition,), spread=key)
         return
+    # The incoming rows feed several branches below; staging them once keeps their
+    # (possibly expensive) lineage from being recomputed in each branch.
+    staging = job_folder(spark, "upsert")
+    best.write.parquet(f"{staging}/incoming")
+    best = spark.read.parquet(f"{staging}/incoming")
     stored_keys = stored.select(
         F.col(key).alias("_k"), F.struct(*compare).alias("_c"), F.col(partition).alias("_p"))
     probe = best.select(key, F.struct(*compare).alias("_in")).join(
@@ -56,6 +61,5 @@ def upsert_by_id(spark: SparkSession, path: str, best: DataFrame, key: str = "id
             .join(replaced.select(key), key, "left_anti"))
     new_contents = kept.unionByName(winners.select(*stored.columns))
 
-    staging = job_folder(spark, "upsert")
-    write_partitions(new_contents, staging, (partition,))
-    replace_partitions_from(spark, staging, path, (partition,))
+    write_partitions(new_contents, f"{staging}/contents", (partition,), spread=key)
+    replace_partitions_from(spark, f"{staging}/contents", path, (partition,))

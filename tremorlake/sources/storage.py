@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Write ``df`` under ``path``, replacing only the partitions it holds rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def write_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...],
+                     spread: str | None = None) -> None:
+    """Write ``df`` under ``path``, replacing only the partitions it holds rows for.
+
+    With ``spread``, rows are first range-partitioned on the partition columns and
+    that column, so each task writes few partition folders and a hot partition is
+    still split over several tasks.
+    """
+    (_spread_by(df, partition_by, spread).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
 def write_silver(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("run_date",)) -> None:
@@ -52,7 +58,7 @@ def write_exact(df: DataFrame, path: str) -> None:
 def _spread_by(df: DataFrame, partition_by: tuple[str, ...], spread: str | None) -> DataFrame:
     # Range-partition on the partition columns plus a spreading key: a hot date is split
     # over several tasks, while each task still writes few date folders.
-    if not partition_by:
+    if not partition_by or spread is None:
         return df
     keys = [*partition_by, spread] if spread and spread in df.columns else list(partition_by)
     return df.repartitionByRange(*keys)
@@ -96,4 +102,4 @@ def replace_partitions_from(spark: SparkSession, staged_path: str, path: str,
                             partition_by: tuple[str, ...]) -> None:
     """Overwrite the partitions present in a staged copy; the staged copy cuts the lineage."""
     staged = spark.read.parquet(staged_path)
-    write_partitions(staged, path, partition_by)
+    write_partitions(staged, path, partition_by, spread="id" if "id" in staged.columns else None)

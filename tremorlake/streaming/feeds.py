@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.config import job_folder
 from tremorlake.operators import features as feat
-from tremorlake.operators.landings import parse_landings
+from tremorlake.operators.landings import explode_features, parse_landings
 from tremorlake.sources.tables import FEED_SNAPSHOTS
 from tremorlake.streaming.sinks import EPOCH, landing_stream, run_available
 
@@ -44,8 +44,7 @@ def incremental_batch_writer(gold: str, quarantine: str):
              .select("snapshot_id", "source_id", "feed", "run_date", "fetched_at", "url",
                      "http_status", "reason", "body")
              .write.mode("overwrite").parquet(f"{quarantine}/{EPOCH}={epoch_id}"))
-            exploded = parsed.where(F.col("accepted")).select(
-                F.posexplode("features").alias("pos", "feature"))
+            exploded = explode_features(parsed.where(F.col("accepted")), keep=())
             rows = feat.typed_features(exploded)
             (feat.to_canonical(rows, loaded_at)
              .write.mode("overwrite").parquet(f"{gold}/{EPOCH}={epoch_id}"))
