@@ -37,6 +37,7 @@ CASES = [
     (q.area_summary, q.AREA_SUMMARY_SQL),
     (q.daily_summary, q.DAILY_SUMMARY_SQL),
     (q.count_by_area_latest, q.COUNT_BY_AREA_LATEST_SQL),
+    (q.events_by_network, q.EVENTS_BY_NETWORK_SQL),
 ]
 
 
@@ -95,3 +96,25 @@ def test_ties_go_to_the_smaller_area_and_null_last(spark):
     events = spark.createDataFrame(rows, "id string, mag double, area string, time timestamp, date date")
     assert rows_of(agg.most_frequent_area(events)) == [("Alpha", 1)]
     assert rows_of(agg.strongest_area(events)) == [("Alpha", 1.0)]
+
+
+def test_delivery_lag_against_plain_python(spark, odd):
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(f"{odd}/quake_features.parquet", columns=["time", "received_at"]).to_pylist()
+    by_day: dict = {}
+    for r in rows:
+        day = (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=r["time"])).date()
+        lag = (r["received_at"].timestamp() * 1000 - r["time"]) / 3_600_000
+        by_day.setdefault(day, []).append(lag)
+    got = {r.date: r for r in q.delivery_lag_by_day(spark, odd).collect()}
+    assert set(got) == set(by_day)
+    for day, lags in by_day.items():
+        lags.sort()
+        row = got[day]
+        assert row.n == len(lags)
+        assert row.late_share == pytest.approx(sum(x > 24 for x in lags) / len(lags))
+        # An approximate percentile is one of the values, near the requested rank.
+        assert row.median_lag_hours in [pytest.approx(x) for x in lags]
+        rank = sum(x <= row.median_lag_hours + 1e-9 for x in lags) / len(lags)
+        assert 0.5 - 1 / len(lags) - 0.01 <= rank <= 0.5 + 1 / len(lags) + 0.01 or len(lags) < 3

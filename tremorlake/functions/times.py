@@ -7,8 +7,6 @@ dates come from integer division of the epoch by one day.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 

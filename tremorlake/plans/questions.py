@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.config import DEFAULT_AS_OF, DEFAULT_THRESHOLD
+from tremorlake.config import DEFAULT_AS_OF, DEFAULT_THRESHOLD, MS_PER_HOUR
 from tremorlake.functions.region import area_suffix
+from tremorlake.functions.times import utc_date_of_epoch_ms
 from tremorlake.operators import aggregates as agg
 from tremorlake.operators.filters import (
     above_magnitude as keep_above,
@@ -295,3 +296,41 @@ def count_by_area_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     narrow = read_quakes(spark, data_dir).select("id", "updated", "received_at", "place")
     latest = latest_revision(narrow).where(F.col("id").isNotNull())
     return agg.count_by(latest.select(area_suffix("place").alias("area")), "area")
+
+
+# --- delivery monitoring ----------------------------------------------------------
+
+def delivery_lag_by_day(spark: SparkSession, data_dir: str, late_hours: float = 24.0) -> DataFrame:
+    """How late deliveries land, per UTC event day.
+
+    ``n`` rows; ``median_lag_hours`` and ``p95_lag_hours`` from the event time to the
+    delivery's arrival (approximate percentiles, combined map-side); ``late_share`` the
+    fraction of rows arriving more than ``late_hours`` after the event.  This sizes the
+    watermark and the re-run window of the streaming and daily loads.
+    """
+    lag_hours = (F.unix_millis("received_at") - F.col("time")) / F.lit(float(MS_PER_HOUR))
+    events = read_quakes(spark, data_dir).select(
+        utc_date_of_epoch_ms("time").alias("date"), lag_hours.alias("lag"))
+    return events.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("lag", 0.5).alias("median_lag_hours"),
+        F.percentile_approx("lag", 0.95).alias("p95_lag_hours"),
+        F.avg((F.col("lag") > F.lit(float(late_hours))).cast("double")).alias("late_share"),
+    )
+
+
+EVENTS_BY_NETWORK_SQL = """
+SELECT net, count(*) AS n, count(DISTINCT id) AS n_events,
+       count(*) / count(DISTINCT id) AS revisions_per_event, avg(mag) AS avg_mag
+FROM quake_features GROUP BY net
+"""
+
+
+def events_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contributing network: rows, distinct events, deliveries per event, mean magnitude."""
+    return (read_quakes(spark, data_dir).groupBy("net").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.countDistinct("id").alias("n_events"),
+        F.avg("mag").alias("avg_mag"))
+        .select("net", "n", "n_events", (F.col("n") / F.col("n_events")).alias("revisions_per_event"),
+                "avg_mag"))
