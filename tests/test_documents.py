@@ -62,19 +62,15 @@ def test_json_roundtrip_keeps_every_feature(spark, sf001):
     rows = d.json_roundtrip(spark, sf001).collect()
     assert {r.snapshot_id for r in rows} == set(by_id)
     for r in rows:
-        back = json.loads(r.text)["features"] or []
+        assert "\n" not in r.text
+        back = json.loads(r.text).get("features") or []
         want = by_id[r.snapshot_id]
         assert r.n_features == len(want) == len(back)
         for got, f in zip(back, want):
-            assert got["id"] == f.get("id")
-            coords = (f.get("geometry") or {}).get("coordinates")
-            got_coords = (got.get("geometry") or {}).get("coordinates")
-            assert (None if coords is None else [fo.fnum(c) for c in coords]) == \
-                (None if got_coords is None else [fo.fnum(c) for c in got_coords])
-            props = f.get("properties") or {}
-            for k in fo.PROPS:
-                assert fo.fnum(got["properties"].get(k)) == fo.fnum(props.get(k)) or \
-                    got["properties"].get(k) == fo.text(props.get(k)), k
+            assert got.get("id") == f.get("id")
+            assert got.get("properties") == f.get("properties")
+            assert (got.get("geometry") or {}).get("coordinates") == \
+                (f.get("geometry") or {}).get("coordinates")
 
 
 def test_run_partition(spark, sf001):

@@ -93,12 +93,12 @@ def cast_ints(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each good document serialised to one line of JSON text, with its feature count.
 
-    The text carries every feature's id, properties and coordinates; parsing it with
-    the document schema gives back the parsed body.
+    The body is parsed into a VARIANT, which keeps every JSON type (a number stays a
+    number, a numeric string stays a string), and written back as compact JSON, so
+    parsing the text gives every feature's id, properties and coordinates unchanged.
     """
     docs = good_documents(spark, data_dir)
-    text = F.to_json(F.struct(F.col("features").alias("features")))
-    return docs.select("snapshot_id", "n_features", text.alias("text"))
+    return docs.select("snapshot_id", "n_features", F.to_json(F.parse_json("body")).alias("text"))
 
 
 def run_partition(spark: SparkSession, data_dir: str) -> DataFrame:
