@@ -36,8 +36,14 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def upsert_by_id(spark: SparkSession, path: str, best: DataFrame, key: str = "id",
-                 compare: tuple[str, ...] = ("updated",), partition: str = "date") -> None:
-    """Insert new ids and replace stored rows an incoming row is strictly newer than."""
+                 compare: tuple[str, ...] = ("updated",), partition: str = "date",
+                 partition_from_key: bool = False) -> None:
+    """Insert new ids and replace stored rows an incoming row is strictly newer than.
+
+    ``partition_from_key`` declares that the partition value is a function of the key
+    (a hash bucket of the id): a stored row of an incoming id can then only sit in one
+    of the incoming rows' partitions, so only those partitions are read at all.
+    """
     stored = _stored(spark, path)
     if stored is None:
         write_partitions(best, path, (partition,), spread=key)
@@ -47,6 +53,10 @@ def upsert_by_id(spark: SparkSession, path: str, best: DataFrame, key: str = "id
     staging = job_folder(spark, "upsert")
     best.write.parquet(f"{staging}/incoming")
     best = spark.read.parquet(f"{staging}/incoming")
+    if partition_from_key:
+        # At most one value per bucket, so the list is bounded by the bucket count.
+        buckets = [r[0] for r in best.select(partition).distinct().collect()]
+        stored = stored.where(F.col(partition).isin(buckets))
     stored_keys = stored.select(
         F.col(key).alias("_k"), F.struct(*compare).alias("_c"), F.col(partition).alias("_p"))
     probe = best.select(key, F.struct(*compare).alias("_in")).join(

@@ -16,7 +16,7 @@ from tremorlake.functions.region import area_suffix
 from tremorlake.functions.times import epoch_ms_to_timestamp, utc_date_of_epoch_ms
 from tremorlake.operators.layouts import conform_layout_b
 from tremorlake.sources import storage
-from tremorlake.sources.tables import QUAKE_FEATURES, read_quakes
+from tremorlake.sources.tables import QUAKE_FEATURES, read_quakes, table_path
 
 
 def _latest_run_date(quakes: DataFrame):
@@ -82,8 +82,6 @@ def gold_append(spark: SparkSession, data_dir: str, table: str | None = None,
 
 def _register_gold(spark: SparkSession, data_dir: str) -> str:
     """Register the delivered-feature table as the gold table the scans read."""
-    from tremorlake.sources.tables import table_path
-
     name = _table("gold")
     spark.catalog.createTable(name, path=table_path(data_dir, QUAKE_FEATURES), source="parquet")
     return name
@@ -121,7 +119,7 @@ def gold_write_partitioned(spark: SparkSession, data_dir: str, path: str | None
     """
     path = path or job_folder(spark, "gold_by_date")
     rows = read_quakes(spark, data_dir).withColumn("date", utc_date_of_epoch_ms("time"))
-    storage.write_partitions(rows.repartitionByRange("date", "id"), path, ("date",))
+    storage.write_partitions(rows, path, ("date",), spread="id")
     one_day = rows.agg(F.max("date")).first()[0]
     if one_day is not None:
         storage.write_partitions(rows.where(F.col("date") == F.lit(one_day)), path, ("date",))

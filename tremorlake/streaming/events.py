@@ -77,7 +77,7 @@ def latest_upserter(target: str, buckets: int = DEFAULT_BUCKETS):
         best = latest_revision(batch).withColumn(
             "_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
         upsert_by_id(batch.sparkSession, target, best, compare=("updated", "received_at"),
-                     partition="_bucket")
+                     partition="_bucket", partition_from_key=True)
     return upsert
 
 
