@@ -39,6 +39,7 @@ CASES = [
     (q.daily_summary, q.DAILY_SUMMARY_SQL),
     (q.count_by_area_latest, q.COUNT_BY_AREA_LATEST_SQL),
     (q.events_by_network, q.EVENTS_BY_NETWORK_SQL),
+    (q.magnitude_bands, q.MAGNITUDE_BANDS_SQL),
 ]
 
 

@@ -1,6 +1,6 @@
 """Region rules: derive an event's region (``area``) from its place text.
 
-Three rules exist because the two load paths disagree:
+Three rules are offered, because stored layouts derive regions differently:
 
 - ``area_suffix``: the text from three characters after the first ``of``.  With no
   ``of`` it drops the first two characters.  This is the default rule of the

@@ -1,7 +1,7 @@
 """From exploded feed features to typed and canonical event rows.
 
 The typed layout has the same columns and types as the delivered-feature table
-(``quake_features``), so every later step -- canonical table, reference layouts,
+(``quake_features``), so every later step -- canonical table, compatibility layouts,
 latest revision -- is written once and serves both parsed documents and that table.
 """
 

@@ -1,14 +1,14 @@
-"""The two load paths' storage layouts and the enrichment step, from typed event rows.
+"""Compatibility storage layouts and the enrichment step, from typed event rows.
 
 Input rows have the delivered-feature columns (epoch-millisecond ``time`` and
 ``updated``, a ``coordinates`` array).  Each layout is one ``select`` of casts, so
 Catalyst folds it into the scan's projection.
 
-- layout A: the first path's silver and gold (29 columns, single-precision measures,
+- layout A: a flat silver and gold layout (29 columns, single-precision measures,
   ``tz`` as text, times as UTC text, suffix regions, a load timestamp);
-- layout B: the second path's projected silver (27 columns, floored UTC text, null
+- layout B: the staged load's projected silver (27 columns, floored UTC text, null
   place and times stored as ``'None'``, split regions);
-- layout C: the second path's place-first gold (29 columns, doubles, ``title`` always
+- layout C: the staged load's place-first gold (29 columns, doubles, ``title`` always
   null, the load's UTC date as text).
 """
 
@@ -66,7 +66,7 @@ def _select_layout(df: DataFrame, ddl: str, derived: dict[str, Column]) -> DataF
 
 
 def conform_layout_a(df: DataFrame, as_of=None) -> DataFrame:
-    """First load path's 29-column silver and gold layout."""
+    """The flat 29-column layout A."""
     return _select_layout(df, LAYOUT_A_DDL, {
         "time": epoch_to_local_text("time", "UTC"),
         "updated": epoch_to_local_text("updated", "UTC"),
@@ -87,7 +87,7 @@ def _second_path_common() -> dict[str, Column]:
 
 
 def conform_layout_b(df: DataFrame, measure_type: str = "float") -> DataFrame:
-    """Second load path's 27-column projected silver layout.
+    """The staged load's 27-column projected silver layout B.
 
     ``measure_type='double'`` keeps the six measures and the coordinates at full
     precision, for a silver stage whose gold is written in doubles.
@@ -99,7 +99,7 @@ def conform_layout_b(df: DataFrame, measure_type: str = "float") -> DataFrame:
 
 
 def conform_layout_c(df: DataFrame, as_of=None) -> DataFrame:
-    """Second load path's 29-column place-first gold layout.
+    """The staged load's 29-column place-first gold layout C.
 
     Accepts either typed rows or rows already in layout B (the staged load reads its
     silver back and finishes here).

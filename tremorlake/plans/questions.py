@@ -334,3 +334,16 @@ def events_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("mag").alias("avg_mag"))
         .select("net", "n", "n_events", (F.col("n") / F.col("n_events")).alias("revisions_per_event"),
                 "avg_mag"))
+
+
+MAGNITUDE_BANDS_SQL = EVENTS_SQL + """
+SELECT area, floor(mag / 0.5) * 0.5 AS band, count(*) AS n
+FROM ev WHERE mag IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def magnitude_bands(spark: SparkSession, data_dir: str, width: float = 0.5) -> DataFrame:
+    """Events per region and magnitude band ``[band, band + width)``; events without a magnitude are left out."""
+    events = _events(spark, data_dir).where(F.col("mag").isNotNull())
+    band = F.floor(F.col("mag") / F.lit(float(width))) * F.lit(float(width))
+    return events.groupBy("area", band.cast("double").alias("band")).agg(F.count(F.lit(1)).alias("n"))

@@ -217,17 +217,17 @@ def enrich_events(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
 
 
 def conform_layout_a(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Delivered rows in the first load path's 29-column layout."""
+    """Delivered rows in the flat 29-column layout A."""
     return layouts.conform_layout_a(read_quakes(spark, data_dir), as_of)
 
 
 def conform_layout_b(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered rows in the second load path's 27-column silver layout."""
+    """Delivered rows in the staged load's 27-column silver layout B."""
     return layouts.conform_layout_b(read_quakes(spark, data_dir))
 
 
 def conform_layout_c(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Delivered rows in the second load path's place-first gold layout."""
+    """Delivered rows in the staged load's place-first gold layout C."""
     return layouts.conform_layout_c(read_quakes(spark, data_dir), as_of)
 
 

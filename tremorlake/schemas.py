@@ -87,7 +87,7 @@ CANONICAL_DDL = (
     "insert_date TIMESTAMP, date DATE"
 )
 
-# First load path: silver and gold (29 columns, single-precision measures).
+# Layout A: flat silver and gold (29 columns, single-precision measures, text times).
 LAYOUT_A_DDL = (
     "mag FLOAT, place STRING, time STRING, updated STRING, tz STRING, url STRING, "
     "detail STRING, felt INT, cdi FLOAT, mmi FLOAT, alert STRING, status STRING, "
@@ -97,7 +97,7 @@ LAYOUT_A_DDL = (
     "insert_date TIMESTAMP"
 )
 
-# Second load path: projected silver (27 columns).
+# Layout B: the staged load's projected silver (27 columns).
 LAYOUT_B_DDL = (
     "mag FLOAT, place STRING, time STRING, updated_time STRING, tz BIGINT, url STRING, "
     "detail STRING, felt BIGINT, cdi FLOAT, mmi FLOAT, alert STRING, status STRING, "
@@ -106,7 +106,7 @@ LAYOUT_B_DDL = (
     f"type STRING, geometry {GEOMETRY_FLOAT}, area STRING"
 )
 
-# Second load path: place-first gold (29 columns).
+# Layout C: the staged load's place-first gold (29 columns).
 LAYOUT_C_DDL = (
     "place STRING, mag DOUBLE, time STRING, updated_time STRING, tz BIGINT, url STRING, "
     "detail STRING, felt BIGINT, cdi DOUBLE, mmi DOUBLE, alert STRING, status STRING, "

@@ -13,6 +13,7 @@ break inside a string, so its meaning is unchanged and each document is one line
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +27,21 @@ def one_line(body) -> "F.Column":
 
 
 def write_bronze(landings: DataFrame, root: str) -> None:
-    """Land one document per (source, feed, run date) folder, replacing those folders."""
-    docs = landings.select(*PARTITIONS, one_line(F.col("body")).alias("value"))
-    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).text(f"{root}/documents"))
-    manifest = landings.select(*PARTITIONS, "snapshot_id", "fetched_at", "url", "http_status")
-    (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(f"{root}/manifest"))
+    """Land one document per (source, feed, run date) folder, replacing those folders.
+
+    The landings feed two writes (text and manifest), so they are kept for the second
+    one instead of being chosen again.
+    """
+    kept = landings.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        docs = kept.select(*PARTITIONS, one_line(F.col("body")).alias("value"))
+        (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*PARTITIONS).text(f"{root}/documents"))
+        manifest = kept.select(*PARTITIONS, "snapshot_id", "fetched_at", "url", "http_status")
+        (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*PARTITIONS).parquet(f"{root}/manifest"))
+    finally:
+        kept.unpersist()
 
 
 def _typed_partitions(df: DataFrame) -> DataFrame:
