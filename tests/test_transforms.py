@@ -149,3 +149,48 @@ def test_second_layout_stores_null_as_none_text(spark, odd):
     assert rows and all(r.area == "Unknown" and r.title is None for r in rows)
     assert {r.insert_date for r in t.conform_layout_c(spark, odd).select("insert_date").distinct().collect()} \
         == {"2024-03-31"}
+
+
+def _py_suffix(place):
+    if place is None:
+        return None
+    i = place.find("of")
+    return place[i + 3:] if i >= 0 else place[2:]
+
+
+def _py_split(place):
+    if place is None or "of" not in place:
+        return "Unknown"
+    return place.split("of")[1].strip()
+
+
+def _py_clean(place):
+    import re
+
+    if place is None:
+        return "Unknown"
+    rest = re.sub(r"^\s*\d+(\.\d+)?\s*km\s+[NSEW]{1,3}\s+of\s+", "", place).strip()
+    return rest or "Unknown"
+
+
+def test_region_rules_match_plain_python_on_generated_places(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    pieces = st.sampled_from(["of", " of ", "OF", "km", " km ", "NE", "S", "WSW", "12", "3.5", " ",
+                              "\t", "\n", "\xa0", " ", "\x1c", "Isle", "Añasco", "Fiji",
+                              "region", ",", "Town 7", "off", "Sofia", "٣"])
+    places = st.lists(st.one_of(st.none(), st.lists(pieces, max_size=8).map("".join)),
+                      min_size=1, max_size=300)
+
+    @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(places)
+    def check(batch):
+        df = spark.createDataFrame([(p,) for p in batch], "place string")
+        got = df.select("place", region.area_suffix("place"), region.area_split("place"),
+                        region.area_clean("place")).collect()
+        for row in got:
+            p = row[0]
+            assert (row[1], row[2], row[3]) == (_py_suffix(p), _py_split(p), _py_clean(p)), repr(p)
+
+    check()

@@ -19,11 +19,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space, Unicode-aware.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space as Unicode defines it, plus the four separator controls U+001C..U+001F
+# that are also counted as white space when text is stripped.
+_SPACE = r"[\s\x{1C}-\x{1F}]"
+_EDGE_SPACE = rf"(?U)^{_SPACE}+|{_SPACE}+$"
 
 # "<number> km <N|S|E|W, one to three letters> of " at the start of a place.
-_DISTANCE_PREFIX = r"^\s*\d+(\.\d+)?\s*km\s+[NSEW]{1,3}\s+of\s+"
+_DISTANCE_PREFIX = rf"(?U)^{_SPACE}*\d+(\.\d+)?{_SPACE}*km{_SPACE}+[NSEW]{{1,3}}{_SPACE}+of{_SPACE}+"
 
 
 def _col(c: Column | str) -> Column:
