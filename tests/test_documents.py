@@ -8,6 +8,7 @@ import pytest
 
 import feed_oracle as fo
 from oracle import normal, rows_of
+from tremorlake.config import job_folder
 from tremorlake.plans import documents as d
 
 SCALES = ["sf001", "odd"]
@@ -94,7 +95,10 @@ def test_bronze_write_lands_one_line_per_run_date(spark, sf001):
     want = [(l["source_id"], l["feed"], l["run_date"], l["snapshot_id"],
              l["body"].replace("\r\n", " ").replace("\r", " ").replace("\n", " "))
             for l in _landable(sf001)]
-    assert rows_of(d.bronze_write(spark, sf001)) == sorted(want, key=repr)
+    root = job_folder(spark, "bronze_test")
+    first = rows_of(d.bronze_write(spark, sf001, root=root))
+    assert first == sorted(want, key=repr)
+    assert rows_of(d.bronze_write(spark, sf001, root=root)) == first
 
 
 def test_bronze_read_lines_counts_features(spark, odd):

@@ -50,7 +50,9 @@ def test_silver_write_projected_schema(spark, sf001):
 
 def test_gold_overwrite_and_append(spark, odd):
     quakes = rows_of(_quakes(spark, odd))
-    assert rows_of(storage.gold_overwrite(spark, odd)) == quakes
+    table, path = "gold_twice_test", job_folder(spark, "gold_twice_test")
+    assert rows_of(storage.gold_overwrite(spark, odd, table=table, path=path)) == quakes
+    assert rows_of(storage.gold_overwrite(spark, odd, table=table, path=path)) == quakes
     assert rows_of(storage.gold_append(spark, odd)) == sorted(quakes + quakes, key=repr)
     assert rows_of(storage.gold_scan(spark, odd)) == quakes
 

@@ -119,13 +119,10 @@ def landable(snapshots: DataFrame) -> DataFrame:
 def bronze_write(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land the latest good fetch of every (source, feed, run date) and read the area back.
 
-    The landing is done twice to show it is idempotent: the second write replaces the
-    same folders.
+    Landing again replaces the same folders, so a rerun gives the same area.
     """
     root = root or job_folder(spark, "bronze")
-    chosen = landable(read_snapshots(spark, data_dir))
-    bronze.write_bronze(chosen, root)
-    bronze.write_bronze(chosen, root)
+    bronze.write_bronze(landable(read_snapshots(spark, data_dir)), root)
     landed = bronze.read_bronze(spark, root)
     return landed.select("source_id", "feed", "run_date", "snapshot_id", "body")
 

@@ -24,18 +24,15 @@ def _latest_run_date(quakes: DataFrame):
 
 
 def silver_write(spark: SparkSession, data_dir: str, run_date=None, path: str | None = None) -> DataFrame:
-    """Write one run date's rows to silver twice, replacing that partition, and read it back.
+    """Write all run dates to silver, rewrite one (replacing only its partition), read it back.
 
-    The other run dates are written first, so the read-back shows that rewriting the
-    run date leaves them untouched and keeps one copy of its own rows.
+    The read-back shows that rewriting the run date keeps one copy of its rows.
     """
     quakes = read_quakes(spark, data_dir)
     day = to_date(run_date) or _latest_run_date(quakes)
     path = path or job_folder(spark, "silver")
-    storage.write_silver(quakes.where(F.col("run_date") != F.lit(day)), path)
-    of_day = quakes.where(F.col("run_date") == F.lit(day))
-    storage.write_silver(of_day, path)
-    storage.write_silver(of_day, path)
+    storage.write_silver(quakes, path)
+    storage.write_silver(quakes.where(F.col("run_date") == F.lit(day)), path)
     return storage.read_silver(spark, path, run_date=day).select(*quakes.columns)
 
 
@@ -62,11 +59,9 @@ def _table(job: str) -> str:
 
 def gold_overwrite(spark: SparkSession, data_dir: str, table: str | None = None,
                    path: str | None = None) -> DataFrame:
-    """Create the gold table if needed and replace its rows with all delivered rows (twice)."""
+    """Create the gold table if needed and replace its rows with all delivered rows."""
     table, path = table or _table("gold"), path or job_folder(spark, "gold")
-    quakes = read_quakes(spark, data_dir)
-    storage.write_gold(quakes, table, path, "overwrite")
-    storage.write_gold(quakes, table, path, "overwrite")
+    storage.write_gold(read_quakes(spark, data_dir), table, path, "overwrite")
     return storage.scan_gold(spark, table)
 
 
