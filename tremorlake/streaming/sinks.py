@@ -17,9 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 EPOCH = "epoch"
 
+# Files read per micro-batch: a backlog is worked off in bounded batches (an
+# availableNow trigger still processes everything landed, over several batches).
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def landing_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Stream the Parquet files landed in ``folder`` (optionally only names matching ``file_glob``)."""
     reader = spark.readStream.schema(schema)
     if file_glob:
