@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oracle import assert_same, rows_of
 from tremorlake.functions import numeric, region, times
 from tremorlake.plans import transforms as t
-from tremorlake.schemas import LAYOUT_A_DDL, LAYOUT_B_DDL, LAYOUT_C_DDL
+from tremorlake.operators import layouts
+from tremorlake.schemas import LAYOUT_A_DDL, LAYOUT_B_DDL, LAYOUT_C_DDL, QUAKE_FEATURES_DDL
 
 CASES = [
     (t.area_suffix, t.AREA_SUFFIX_SQL),
@@ -144,11 +146,22 @@ def test_layouts_have_their_columns_and_types(spark, sf001):
         assert df.count() == spark.read.parquet(f"{sf001}/quake_features.parquet").count()
 
 
-def test_second_layout_stores_null_as_none_text(spark, odd):
-    rows = t.conform_layout_c(spark, odd).where("place = 'None'").collect()
-    assert rows and all(r.area == "Unknown" and r.title is None for r in rows)
-    assert {r.insert_date for r in t.conform_layout_c(spark, odd).select("insert_date").distinct().collect()} \
-        == {"2024-03-31"}
+def test_second_layout_stores_null_as_none_text(spark):
+    # A made-up delivery with no place and no revision time, next to a normal one.
+    odd_rows = spark.createDataFrame(
+        [("zz1", None, None, 1710000000000, None), ("zz2", 2.5, "3 km N of Ybor, ZZ", 1710000000999, 1710000001000)],
+        "id string, mag double, place string, time bigint, updated bigint")
+    full = T.StructType.fromDDL(QUAKE_FEATURES_DDL)
+    odd_rows = odd_rows.select([
+        (F.col(f.name) if f.name in odd_rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in full.fields])
+    got = sorted((r.place, r.time, r.updated_time, r.area, r.title, r.insert_date)
+                 for r in layouts.conform_layout_c(odd_rows, "2024-03-31T12:00:00Z").collect())
+    assert got == [
+        ("3 km N of Ybor, ZZ", "2024-03-09 16:00:00", "2024-03-09 16:00:01", "Ybor, ZZ", None, "2024-03-31"),
+        ("None", "2024-03-09 16:00:00", "None", "Unknown", None, "2024-03-31"),
+    ]
+
 
 
 def _py_suffix(place):
