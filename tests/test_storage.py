@@ -136,3 +136,12 @@ def test_checkpoint_folder_comes_from_the_session(spark):
     root = job_folder(spark, "x")
     assert root.startswith(spark.sparkContext.getCheckpointDir().rstrip("/"))
     assert not os.path.exists(root)
+
+
+def test_command_line_lists_every_job():
+    from tremorlake.__main__ import jobs
+
+    names = set(jobs())
+    assert {"area_summary", "load_historical", "stream_latest_revision", "quarantine",
+            "feed_manifest", "gold_sql", "conform_layout_a"} <= names
+    assert all(not n.startswith("_") for n in names)

@@ -207,3 +207,40 @@ def test_region_rules_match_plain_python_on_generated_places(spark):
             assert (row[1], row[2], row[3]) == (_py_suffix(p), _py_split(p), _py_clean(p)), repr(p)
 
     check()
+
+
+def _py_double(v):
+    import re
+
+    if v is None or not re.fullmatch(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", v):
+        return None
+    return float(v)
+
+
+def _py_long(v):
+    f = _py_double(v)
+    if f is None or f != f or abs(f) >= 2 ** 63:
+        return None
+    stripped = v.strip()
+    return int(stripped) if stripped.lstrip("+-").isdigit() else int(f)
+
+
+def test_lenient_numbers_match_plain_python_on_generated_text(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    numbers = st.one_of(
+        st.floats(allow_nan=False, allow_infinity=False, width=32).map(repr),
+        st.integers(-10 ** 12, 10 ** 12).map(str),
+        st.sampled_from(["", " ", "-", "+", ".", "1.", ".5", "+7", "-0", "1e3", "2E-2", "n/a",
+                         "NaN", "inf", "1,5", "0x10", "1d", " 3 ", "\t4.5\n", "--1", "1e", "e1"]),
+    )
+
+    @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(numbers, min_size=1, max_size=300))
+    def check(batch):
+        df = spark.createDataFrame([(v,) for v in batch], "v string")
+        for row in df.select("v", numeric.lenient_double("v"), numeric.lenient_long("v")).collect():
+            assert (row[1], row[2]) == (_py_double(row[0]), _py_long(row[0])), repr(row[0])
+
+    check()
