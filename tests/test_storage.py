@@ -145,3 +145,27 @@ def test_command_line_lists_every_job():
     assert {"area_summary", "load_historical", "stream_latest_revision", "quarantine",
             "feed_manifest", "gold_sql", "conform_layout_a"} <= names
     assert all(not n.startswith("_") for n in names)
+
+
+def test_fetched_documents_flow_into_the_loads(spark, tmp_path):
+    from tremorlake.operators.landings import explode_features, parse_landings
+    from tremorlake.sources.fetch import as_landings
+
+    # Made-up feed documents served from local files; one is truncated on purpose.
+    good = tmp_path / "month.geojson"
+    good.write_text(json.dumps({"type": "FeatureCollection", "features": [
+        {"type": "Feature", "id": "zz1", "properties": {"mag": 2.5, "place": "3 km N of Ybor, ZZ",
+                                                        "time": 1710000000000, "updated": 1710000001000},
+         "geometry": {"type": "Point", "coordinates": [1.0, 2.0, 3.0]}}]}))
+    broken = tmp_path / "day.geojson"
+    broken.write_text('{"type": "FeatureCollection", "features": [{"id": "zz')
+    manifest = spark.createDataFrame(
+        [(1, "month", good.as_uri()), (1, "day", broken.as_uri()),
+         (2, "day", (tmp_path / "missing.geojson").as_uri())],
+        "source_id bigint, feed string, url string")
+    landed = as_landings(fetch_urls(manifest, partitions=2), "2024-03-09")
+    parsed = parse_landings(landed)
+    reasons = {r.feed + str(r.source_id): r.reason for r in parsed.collect()}
+    assert reasons == {"month1": None, "day1": "malformed_json", "day2": "http_status"}
+    ids = [r.feature.id for r in explode_features(parsed.where("accepted")).collect()]
+    assert ids == ["zz1"]

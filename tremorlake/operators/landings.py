@@ -93,13 +93,14 @@ def parse_landings(landings: DataFrame) -> DataFrame:
     still accepted, and its features are re-read one by one.
     """
     body = F.col("body")
-    parseable = (F.col("http_status") == 200) & ~_blank(body)
+    ok_status = F.coalesce(F.col("http_status") == 200, F.lit(False))
+    parseable = ok_status & ~_blank(body)
     with_doc = landings.withColumn("_doc", F.when(parseable, F.from_json(body, DOCUMENT_DDL)))
     doc = F.col("_doc")
     clean_parse = doc.isNotNull() & doc["_corrupt_record"].isNull()
     is_object = clean_parse | (parseable & F.json_object_keys(body).isNotNull())
     reason = (
-        F.when(F.col("http_status") != 200, F.lit("http_status"))
+        F.when(~ok_status, F.lit("http_status"))
         .when(_blank(body), F.lit("empty_body"))
         .when(is_object, F.lit(None).cast("string"))
         .when(F.try_parse_json(body).isNull(), F.lit("malformed_json"))

@@ -78,3 +78,19 @@ def fetch_urls(manifest: DataFrame, on_error: str = "keep", timeout: float = 30.
     spread = manifest.select("source_id", "feed", "url")
     n = partitions or spread.sparkSession.sparkContext.defaultParallelism
     return spread.repartition(n, F.col("url")).mapInPandas(fetcher, FETCH_SCHEMA)
+
+
+def as_landings(fetched: DataFrame, run_date) -> DataFrame:
+    """Fetch results as landing rows (``snapshot_id, source_id, feed, run_date, fetched_at,
+    url, http_status, body``), ready for the loads.
+
+    The landing id is a hash of the URL and the fetch instant, so fetching the same
+    URL again gives a new landing.  A fetch is not repeatable, so write the landings
+    once (append them to the landing table) before anything else reads them.
+    """
+    return fetched.select(
+        F.xxhash64("url", "fetched_at").alias("snapshot_id"),
+        "source_id", "feed",
+        F.lit(run_date).cast("date").alias("run_date"),
+        "fetched_at", "url", "http_status", "body",
+    )
