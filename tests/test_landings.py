@@ -73,5 +73,6 @@ def test_latest_landing_per_key(spark):
         (4, 2, "day", DAY, dt.datetime(2024, 2, 1, 2), "u", 200, "{}"),
         (4, 2, "day", DAY, dt.datetime(2024, 2, 1, 2), "u", 200, "{}"),
     ]
-    chosen = latest_landings(spark.createDataFrame(rows, SCHEMA))
-    assert sorted(r.snapshot_id for r in chosen.collect()) == [3, 4]
+    for limit in (10, 1):
+        chosen = latest_landings(spark.createDataFrame(rows, SCHEMA), inline_limit=limit)
+        assert sorted(r.snapshot_id for r in chosen.collect()) == [3, 4]

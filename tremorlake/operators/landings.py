@@ -60,13 +60,16 @@ def spread_landings(landings: DataFrame) -> DataFrame:
 def latest_landings(
     snapshots: DataFrame,
     keys: tuple[str, ...] = ("source_id", "feed", "run_date"),
+    inline_limit: int = INLINE_ID_LIMIT,
 ) -> DataFrame:
     """Per ``keys``, the landing with the latest ``fetched_at``, then the larger ``snapshot_id``.
 
     The choice is an aggregate over narrow columns with map-side partial aggregation,
     so a source holding a large share of all landings does not overload one task.
-    Bodies are then picked by a semi-join on the chosen ids; copies of one id collapse
-    on the join's partitioning without another exchange.
+    When at most ``inline_limit`` landings are chosen (one run date of one feed: one
+    per source), they are picked by an inline id list and only they are shuffled, to
+    drop copies.  Beyond that bound they are picked by a semi-join on the ids, and
+    copies collapse on the join's partitioning.
     """
     chosen = (
         snapshots.select(*keys, "fetched_at", "snapshot_id")
@@ -74,6 +77,9 @@ def latest_landings(
         .agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("latest"))
         .select(F.col("latest.snapshot_id").alias("snapshot_id"))
     )
+    ids = [r.snapshot_id for r in chosen.limit(inline_limit + 1).collect()]
+    if len(ids) <= inline_limit:
+        return snapshots.where(F.col("snapshot_id").isin(ids)).dropDuplicates(["snapshot_id"])
     return snapshots.join(chosen, "snapshot_id", "left_semi").dropDuplicates(["snapshot_id"])
 
 
