@@ -28,6 +28,10 @@ from tremorlake.config import job_folder
 from tremorlake.sources.storage import replace_partitions_from, write_partitions
 
 
+# Incoming ids up to this count are broadcast to the scan of the stored keys.
+BROADCAST_ID_LIMIT = 1_000_000
+
+
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -59,8 +63,14 @@ def upsert_by_id(spark: SparkSession, path: str, best: DataFrame, key: str = "id
         stored = stored.where(F.col(partition).isin(buckets))
     stored_keys = stored.select(
         F.col(key).alias("_k"), F.struct(*compare).alias("_c"), F.col(partition).alias("_p"))
+    incoming_ids = best.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull())
+    if best.count() <= BROADCAST_ID_LIMIT:
+        # A checked number of incoming ids: broadcast them and match the stored keys
+        # where they are read, so the table's key columns are never shuffled.
+        incoming_ids = F.broadcast(incoming_ids)
+    matched = stored_keys.join(incoming_ids, "_k")
     probe = best.select(key, F.struct(*compare).alias("_in")).join(
-        stored_keys, F.col(key) == F.col("_k"), "left")
+        matched, F.col(key) == F.col("_k"), "left")
     wins = probe.where(F.col("_k").isNull() | (F.col("_in") > F.col("_c")))
     winners = best.join(wins.select(key).where(F.col(key).isNotNull()), key, "left_semi").unionByName(
         best.where(F.col(key).isNull()))
