@@ -42,6 +42,8 @@ def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
 
 
+# Made-up place texts for the test, each with its region by the suffix, split and
+# clean rules.
 PLACES = [
     ("10 km NE of Anza, CA", "Anza, CA", "Anza, CA", "Anza, CA"),
     ("Fiji region", "ji region", "Unknown", "Fiji region"),
