@@ -43,6 +43,20 @@ def test_counts_survive_restarts_between_landings(spark, sf001, tmp_path):
     assert rows_of(events.read_counts(spark, root)) == rows_of(questions.count_by_day_area(spark, sf001))
 
 
+def test_counts_after_compaction(spark, sf001, tmp_path):
+    landing = str(tmp_path / "landing")
+    root = job_folder(spark, "stream_compact_test")
+    os.makedirs(landing)
+    for k, (path, chunk) in enumerate(_land_in_parts(f"{sf001}/quake_features.parquet", landing, 3)):
+        pq.write_table(chunk, path)
+        events.run_counts(spark, landing, root)
+        if k == 1:
+            assert events.compact_counts(spark, root) is not None
+    assert rows_of(events.read_counts(spark, root)) == rows_of(questions.count_by_day_area(spark, sf001))
+    events.compact_counts(spark, root)
+    assert rows_of(events.read_counts(spark, root)) == rows_of(questions.count_by_day_area(spark, sf001))
+
+
 def test_latest_revision_stream_equals_batch(spark, sf001, tmp_path):
     landing = str(tmp_path / "landing")
     os.makedirs(landing)

@@ -29,10 +29,10 @@ from tremorlake.operators.revisions import latest_revision
 from tremorlake.sources.tables import QUAKE_FEATURES
 from tremorlake.streaming.sinks import (
     EPOCH,
+    compact_log,
     epoch_writer,
     landing_stream,
-    latest_by_key,
-    read_epochs,
+    read_current,
     run_available,
 )
 
@@ -58,7 +58,13 @@ def run_counts(spark: SparkSession, folder: str, root: str, file_glob: str | Non
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
-    return latest_by_key(read_epochs(spark, f"{root}/counts"), ["date", "area"])
+    """Current running count of every (date, region) cell."""
+    return read_current(spark, f"{root}/counts", ["date", "area"], f"{root}/counts_base")
+
+
+def compact_counts(spark: SparkSession, root: str) -> int | None:
+    """Fold the counts log into a snapshot, so later reads skip the folded epochs."""
+    return compact_log(spark, f"{root}/counts", ["date", "area"], f"{root}/counts_base")
 
 
 def stream_count_by_day_area(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -132,7 +138,7 @@ def run_alerts(spark: SparkSession, folder: str, root: str, threshold: float = D
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
     """One row per alerted id: its earliest strong arrival and largest magnitude so far."""
     alerted = spark.read.parquet(f"{root}/alerts").select("id").distinct()
-    current = latest_by_key(read_epochs(spark, f"{root}/aggregates"), ["id"])
+    current = read_current(spark, f"{root}/aggregates", ["id"], f"{root}/aggregates_base")
     return current.join(alerted, "id", "left_semi").select("id", "first_alert_at", "max_mag")
 
 

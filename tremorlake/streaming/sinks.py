@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,6 +55,48 @@ def read_epochs(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def _base_epoch(spark: SparkSession, base: str) -> tuple[DataFrame | None, int | None]:
+    try:
+        snapshots = spark.read.parquet(base)
+    except AnalysisException:  # not compacted yet
+        return None, None
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, None
+    return snapshots.where(F.col("upto") == F.lit(upto)).drop("upto"), upto
+
+
+def read_current(spark: SparkSession, log: str, keys: list[str], base: str | None = None) -> DataFrame:
+    """Per key, the current value of an update-mode epoch log.
+
+    With a compacted ``base`` (see ``compact_log``), only the newest snapshot and the
+    epochs after it are read; older epoch folders are pruned away by their partition
+    value.
+    """
+    snapshot, upto = _base_epoch(spark, base) if base else (None, None)
+    rows = read_epochs(spark, log)
+    if snapshot is None:
+        return latest_by_key(rows, keys)
+    newer = rows.where(F.col(EPOCH) > F.lit(upto))
+    folded = snapshot.withColumn(EPOCH, F.lit(upto).cast(rows.schema[EPOCH].dataType))
+    return latest_by_key(newer.unionByName(folded.select(*newer.columns)), keys)
+
+
+def compact_log(spark: SparkSession, log: str, keys: list[str], base: str) -> int | None:
+    """Fold the epoch log into a snapshot ``<base>/upto=<last epoch>``; returns that epoch.
+
+    Nothing is deleted: later reads take the newest snapshot and only newer epochs.
+    """
+    rows = read_epochs(spark, log)
+    last = rows.agg(F.max(EPOCH)).first()[0]
+    if last is None:
+        return None
+    current = read_current(spark, log, keys, base).withColumn("upto", F.lit(last))
+    (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("upto").parquet(base))
+    return last
+
+
 def latest_by_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the row of the latest epoch (an update-mode sink's current value)."""
     cols = [c for c in rows.columns if c not in keys and c != EPOCH]
