@@ -28,6 +28,9 @@ CASES = [
     (t.stringify_nulls, t.STRINGIFY_NULLS_SQL),
     (t.enrich_events, t.ENRICH_EVENTS_SQL),
     (t.conform_canonical, t.CONFORM_CANONICAL_SQL),
+    (t.conform_layout_a, t.CONFORM_LAYOUT_A_SQL),
+    (t.conform_layout_b, t.CONFORM_LAYOUT_B_SQL),
+    (t.conform_layout_c, t.CONFORM_LAYOUT_C_SQL),
     (t.latest_revision, t.LATEST_REVISION_SQL),
 ]
 

@@ -216,16 +216,64 @@ def enrich_events(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
     return layouts.enrich_events(read_quakes(spark, data_dir), as_of)
 
 
+_TEXT_TIME = "strftime(make_timestamp(CAST({fn}({c} / 1000.0) AS BIGINT) * 1000000), '%Y-%m-%d %H:%M:%S')"
+_SPLIT_AREA = (r"CASE WHEN place IS NULL OR instr(place, 'of') = 0 THEN 'Unknown' "
+               r"ELSE regexp_replace(split_part(place, 'of', 2), '^\s+|\s+$', '', 'g') END")
+
+
+def _geometry_sql(kind: str) -> str:
+    return ("{" + ", ".join(f"'{n}': CAST(coordinates[{i}] AS {kind})"
+                            for i, n in enumerate(("longitude", "latitude", "depth"), 1)) + "}")
+
+
+CONFORM_LAYOUT_A_SQL = f"""
+SELECT CAST(mag AS FLOAT) AS mag, place,
+       {_TEXT_TIME.format(fn="trunc", c="time")} AS time,
+       {_TEXT_TIME.format(fn="trunc", c="updated")} AS updated,
+       CAST(tz AS VARCHAR) AS tz, url, detail, CAST(felt AS INTEGER) AS felt,
+       CAST(cdi AS FLOAT) AS cdi, CAST(mmi AS FLOAT) AS mmi, alert, status,
+       CAST(tsunami AS INTEGER) AS tsunami, CAST(sig AS INTEGER) AS sig, net, code, ids, sources,
+       types, CAST(nst AS INTEGER) AS nst, CAST(dmin AS FLOAT) AS dmin, CAST(rms AS FLOAT) AS rms,
+       CAST(gap AS FLOAT) AS gap, magType, type, title, {_geometry_sql("FLOAT")} AS geometry,
+       substr(place, instr(place, 'of') + 3) AS area,
+       TIMESTAMPTZ '2024-03-31 12:00:00+00' AS insert_date
+FROM quake_features
+"""
+
+
 def conform_layout_a(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Delivered rows in the flat 29-column layout A."""
     return layouts.conform_layout_a(read_quakes(spark, data_dir), as_of)
 
 
+CONFORM_LAYOUT_B_SQL = f"""
+SELECT CAST(mag AS FLOAT) AS mag, coalesce(place, 'None') AS place,
+       coalesce({_TEXT_TIME.format(fn="floor", c="time")}, 'None') AS time,
+       coalesce({_TEXT_TIME.format(fn="floor", c="updated")}, 'None') AS updated_time,
+       tz, url, detail, felt, CAST(cdi AS FLOAT) AS cdi, CAST(mmi AS FLOAT) AS mmi, alert, status,
+       tsunami, sig, net, code, ids, sources, types, nst, CAST(dmin AS FLOAT) AS dmin,
+       CAST(rms AS FLOAT) AS rms, CAST(gap AS FLOAT) AS gap, magType, type,
+       {_geometry_sql("FLOAT")} AS geometry, {_SPLIT_AREA} AS area
+FROM quake_features
+"""
+
+
 def conform_layout_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rows in the staged load's 27-column silver layout B."""
     return layouts.conform_layout_b(read_quakes(spark, data_dir))
 
 
+CONFORM_LAYOUT_C_SQL = f"""
+SELECT coalesce(place, 'None') AS place, mag,
+       coalesce({_TEXT_TIME.format(fn="floor", c="time")}, 'None') AS time,
+       coalesce({_TEXT_TIME.format(fn="floor", c="updated")}, 'None') AS updated_time,
+       tz, url, detail, felt, cdi, mmi, alert, status, tsunami, sig, net, code, ids, sources, types,
+       nst, dmin, rms, gap, magType, type, CAST(NULL AS VARCHAR) AS title,
+       {_geometry_sql("DOUBLE")} AS geometry, {_SPLIT_AREA} AS area, '2024-03-31' AS insert_date
+FROM quake_features
+"""
+
+
 def conform_layout_c(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Delivered rows in the staged load's place-first gold layout C."""
     return layouts.conform_layout_c(read_quakes(spark, data_dir), as_of)
