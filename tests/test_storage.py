@@ -169,3 +169,16 @@ def test_fetched_documents_flow_into_the_loads(spark, tmp_path):
     assert reasons == {"month1": None, "day1": "malformed_json", "day2": "http_status"}
     ids = [r.feature.id for r in explode_features(parsed.where("accepted")).collect()]
     assert ids == ["zz1"]
+
+
+@pytest.mark.parametrize("job,sql", [
+    (storage.silver_write, storage.SILVER_WRITE_SQL),
+    (storage.silver_read, storage.SILVER_READ_SQL),
+    (storage.silver_write_projected, storage.SILVER_WRITE_PROJECTED_SQL),
+    (storage.gold_overwrite, storage.GOLD_OVERWRITE_SQL),
+    (storage.gold_append, storage.GOLD_APPEND_SQL),
+    (storage.gold_scan, storage.GOLD_SCAN_SQL),
+    (documents.run_partition, documents.RUN_PARTITION_SQL),
+], ids=lambda v: getattr(v, "__name__", "sql"))
+def test_sinks_match_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)

@@ -101,6 +101,13 @@ def json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("snapshot_id", "n_features", F.to_json(F.parse_json("body")).alias("text"))
 
 
+RUN_PARTITION_SQL = """
+SELECT DISTINCT snapshot_id, feed, run_date,
+       CASE WHEN feed = 'day' THEN 'daily' ELSE '' END || strftime(run_date, '%Y%m%d') AS partition
+FROM feed_snapshots
+"""
+
+
 def run_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct landing's partition key: ``yyyyMMdd`` of its run date, ``daily`` for day feeds."""
     landings = read_snapshots(spark, data_dir).select("snapshot_id", "feed", "run_date").distinct()

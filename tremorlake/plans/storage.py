@@ -15,6 +15,7 @@ from tremorlake.config import job_folder, to_date
 from tremorlake.functions.region import area_suffix
 from tremorlake.functions.times import epoch_ms_to_timestamp, utc_date_of_epoch_ms
 from tremorlake.operators.layouts import conform_layout_b
+from tremorlake.plans.transforms import CONFORM_LAYOUT_B_SQL
 from tremorlake.sources import storage
 from tremorlake.sources.tables import QUAKE_FEATURES, read_quakes, table_path
 
@@ -23,6 +24,13 @@ def _latest_run_date(quakes: DataFrame):
     return quakes.agg(F.max("run_date")).first()[0]
 
 
+LATEST_RUN_DATE_ROWS_SQL = """
+SELECT * FROM quake_features WHERE run_date = (SELECT max(run_date) FROM quake_features)
+"""
+SILVER_WRITE_SQL = LATEST_RUN_DATE_ROWS_SQL
+SILVER_READ_SQL = LATEST_RUN_DATE_ROWS_SQL
+
+
 def silver_write(spark: SparkSession, data_dir: str, run_date=None, path: str | None = None) -> DataFrame:
     """Write all run dates to silver, rewrite one (replacing only its partition), read it back.
 
@@ -46,6 +54,10 @@ def silver_read(spark: SparkSession, data_dir: str, run_date=None, path: str | N
     return storage.read_silver(spark, path, run_date=day).select(*quakes.columns)
 
 
+# Projected silver holds exactly the second layout of every delivered row.
+SILVER_WRITE_PROJECTED_SQL = CONFORM_LAYOUT_B_SQL
+
+
 def silver_write_projected(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write silver in the explicit 27-column second layout and read the files back."""
     path = path or job_folder(spark, "silver_projected")
@@ -57,6 +69,11 @@ def _table(job: str) -> str:
     return f"{job}_{uuid.uuid4().hex[:12]}"
 
 
+GOLD_OVERWRITE_SQL = "SELECT * FROM quake_features"
+GOLD_SCAN_SQL = "SELECT * FROM quake_features"
+GOLD_APPEND_SQL = "SELECT * FROM quake_features UNION ALL SELECT * FROM quake_features"
+
+
 def gold_overwrite(spark: SparkSession, data_dir: str, table: str | None = None,
                    path: str | None = None) -> DataFrame:
     """Create the gold table if needed and replace its rows with all delivered rows."""
