@@ -118,3 +118,17 @@ def test_delivery_lag_against_plain_python(spark, odd):
         assert row.median_lag_hours in [pytest.approx(x) for x in lags]
         rank = sum(x <= row.median_lag_hours + 1e-9 for x in lags) / len(lags)
         assert 0.5 - 1 / len(lags) - 0.01 <= rank <= 0.5 + 1 / len(lags) + 0.01 or len(lags) < 3
+
+
+def test_positions_are_global_across_many_partitions(spark):
+    from tremorlake.operators.ranking import with_position
+
+    # Made-up per-region rows with ties on the count and a null region.
+    rows = [(f"r{i % 37:02d}" if i % 50 else None, i % 7, float(i % 5)) for i in range(400)]
+    df = spark.createDataFrame(rows, "area string, n long, avg_mag double").repartition(16)
+    order = [F.desc("n"), F.desc_nulls_last("avg_mag"), F.asc_nulls_last("area")]
+    got = with_position(df, order).collect()
+    assert sorted(r.position for r in got) == list(range(1, len(rows) + 1))
+    ranked = sorted(got, key=lambda r: r.position)
+    keys = [(-r.n, -r.avg_mag, (r.area is None, r.area or "")) for r in ranked]
+    assert keys == sorted(keys)
