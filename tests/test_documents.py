@@ -7,7 +7,7 @@ import json
 import pytest
 
 import feed_oracle as fo
-from oracle import normal, rows_of
+from oracle import assert_same, normal, rows_of
 from tremorlake.config import job_folder
 from tremorlake.plans import documents as d
 
@@ -123,3 +123,12 @@ def test_bronze_read_document_rejects_a_bad_body(spark, sf001):
         pytest.skip("no rejected landing at this scale")
     with pytest.raises(ValueError):
         d.bronze_read_document(spark, sf001, snapshot_id=bad[0])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("job,sql", [(d.quarantine, d.QUARANTINE_SQL),
+                                     (d.explode_features, d.EXPLODE_FEATURES_SQL)],
+                         ids=["quarantine", "explode_features"])
+def test_documents_match_sql(spark, request, scale, job, sql):
+    data = request.getfixturevalue(scale)
+    assert_same(job(spark, data), data, sql)

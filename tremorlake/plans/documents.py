@@ -25,6 +25,37 @@ from tremorlake.sources import bronze
 from tremorlake.sources.tables import read_snapshots
 
 
+# Distinct landings with the reason a landing is rejected (null when accepted).
+LANDING_REASONS_SQL = r"""
+WITH landing AS (
+  SELECT snapshot_id, any_value(http_status) AS http_status, any_value(body) AS body
+  FROM feed_snapshots GROUP BY snapshot_id),
+judged AS (
+  SELECT snapshot_id, body, CASE
+    WHEN http_status IS DISTINCT FROM 200 THEN 'http_status'
+    WHEN body IS NULL OR regexp_matches(body, '^\s*$') THEN 'empty_body'
+    WHEN NOT json_valid(body) THEN 'malformed_json'
+    WHEN json_type(body) <> 'OBJECT' THEN 'not_object' END AS reason
+  FROM landing)
+"""
+
+QUARANTINE_SQL = LANDING_REASONS_SQL + """
+SELECT snapshot_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN CAST(coalesce(json_array_length(body, '$.features'), 0) AS BIGINT)
+       END AS n_features
+FROM judged
+"""
+
+EXPLODE_FEATURES_SQL = LANDING_REASONS_SQL + """
+SELECT snapshot_id, CAST(pos - 1 AS INTEGER) AS pos, feature ->> 'id' AS id
+FROM (SELECT snapshot_id,
+             unnest(CAST(json_extract(body, '$.features') AS JSON[])) AS feature,
+             generate_subscripts(CAST(json_extract(body, '$.features') AS JSON[]), 1) AS pos
+      FROM judged
+      WHERE reason IS NULL AND json_type(body, '$.features') = 'ARRAY')
+"""
+
+
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed, accepted documents, one row per distinct landing."""
     parsed = parse_landings(distinct_landings(read_snapshots(spark, data_dir)))
