@@ -127,8 +127,10 @@ def test_bronze_read_document_rejects_a_bad_body(spark, sf001):
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("job,sql", [(d.quarantine, d.QUARANTINE_SQL),
-                                     (d.explode_features, d.EXPLODE_FEATURES_SQL)],
-                         ids=["quarantine", "explode_features"])
+                                     (d.explode_features, d.EXPLODE_FEATURES_SQL),
+                                     (d.cast_floats, d.CAST_FLOATS_SQL),
+                                     (d.cast_ints, d.CAST_INTS_SQL)],
+                         ids=["quarantine", "explode_features", "cast_floats", "cast_ints"])
 def test_documents_match_sql(spark, request, scale, job, sql):
     data = request.getfixturevalue(scale)
     assert_same(job(spark, data), data, sql)

@@ -56,6 +56,27 @@ FROM (SELECT snapshot_id,
 """
 
 
+_FEATURES_SQL = LANDING_REASONS_SQL + """
+, features AS (
+  SELECT snapshot_id, CAST(pos - 1 AS INTEGER) AS pos, feature -> 'properties' AS props
+  FROM (SELECT snapshot_id,
+               unnest(CAST(json_extract(body, '$.features') AS JSON[])) AS feature,
+               generate_subscripts(CAST(json_extract(body, '$.features') AS JSON[]), 1) AS pos
+        FROM judged
+        WHERE reason IS NULL AND json_type(body, '$.features') = 'ARRAY'))
+"""
+_NUMBER_SQL = r"regexp_matches(props ->> '{p}', '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$')"
+_DOUBLE_SQL = "CASE WHEN " + _NUMBER_SQL + " THEN TRY_CAST(trim(props ->> '{p}') AS DOUBLE) END"
+_LONG_SQL = ("CASE WHEN " + _NUMBER_SQL + " THEN coalesce(TRY_CAST(trim(props ->> '{p}') AS BIGINT), "
+             "TRY_CAST(trunc(TRY_CAST(trim(props ->> '{p}') AS DOUBLE)) AS BIGINT)) END")
+
+CAST_FLOATS_SQL = _FEATURES_SQL + "SELECT snapshot_id, pos, " + ", ".join(
+    _DOUBLE_SQL.format(p=p) + f" AS {p}" for p in FLOAT_PROPERTIES) + " FROM features"
+
+CAST_INTS_SQL = _FEATURES_SQL + "SELECT snapshot_id, pos, " + ", ".join(
+    _LONG_SQL.format(p=p) + f" AS {p}" for p in INT_PROPERTIES) + " FROM features"
+
+
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed, accepted documents, one row per distinct landing."""
     parsed = parse_landings(distinct_landings(read_snapshots(spark, data_dir)))
