@@ -129,8 +129,11 @@ def test_bronze_read_document_rejects_a_bad_body(spark, sf001):
 @pytest.mark.parametrize("job,sql", [(d.quarantine, d.QUARANTINE_SQL),
                                      (d.explode_features, d.EXPLODE_FEATURES_SQL),
                                      (d.cast_floats, d.CAST_FLOATS_SQL),
-                                     (d.cast_ints, d.CAST_INTS_SQL)],
-                         ids=["quarantine", "explode_features", "cast_floats", "cast_ints"])
+                                     (d.cast_ints, d.CAST_INTS_SQL),
+                                     (d.bronze_write, d.BRONZE_WRITE_SQL),
+                                     (d.bronze_read_lines, d.BRONZE_READ_LINES_SQL)],
+                         ids=["quarantine", "explode_features", "cast_floats", "cast_ints",
+                              "bronze_write", "bronze_read_lines"])
 def test_documents_match_sql(spark, request, scale, job, sql):
     data = request.getfixturevalue(scale)
     assert_same(job(spark, data), data, sql)

@@ -169,6 +169,30 @@ def run_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- bronze -------------------------------------------------------------------------
 
+# Per (source, feed, run date): the latest fetch with status 200 and a body.
+LANDED_SQL = r"""
+WITH landed AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_id, feed, run_date
+                                 ORDER BY fetched_at DESC, snapshot_id DESC) AS rk
+    FROM (SELECT DISTINCT * FROM feed_snapshots)
+    WHERE http_status = 200 AND body IS NOT NULL)
+  WHERE rk = 1)
+"""
+
+BRONZE_WRITE_SQL = LANDED_SQL + r"""
+SELECT source_id, feed, run_date, snapshot_id, regexp_replace(body, '
+||
+', ' ', 'g') AS body
+FROM landed
+"""
+
+BRONZE_READ_LINES_SQL = LANDED_SQL + """
+SELECT source_id, feed, run_date, CAST(coalesce(json_array_length(body, '$.features'), 0) AS BIGINT) AS n_features
+FROM landed WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+"""
+
+
 def landable(snapshots: DataFrame) -> DataFrame:
     """Per (source, feed, run date), the latest fetch with status 200 and a body."""
     ok = snapshots.where((F.col("http_status") == 200) & F.col("body").isNotNull())
