@@ -50,27 +50,30 @@ def stems(text: str | None) -> set[str]:
     return {word[:size] for word in words for size in STEM_LENGTHS if len(word) >= size}
 
 
-def _stem_counter(wanted: frozenset[str] | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _stem_counter(wanted: frozenset[str] | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
         for rows in batches:
             for text in rows["text"]:
-                found.update(stems(text) if wanted is None else stems(text) & wanted)
-        yield pd.DataFrame({"stem": list(found.keys()), "n": list(found.values())})
+                found.update(stems(text.as_py()) if wanted is None else stems(text.as_py()) & wanted)
+        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
+                                         names=["stem", "n"])
 
     return count
 
 
 def learn_insults(labelled: DataFrame) -> list[str]:
-    """Word stems that mark toxic documents, chosen one by one to explain most of the rest.
+    """Word stems that mark toxic documents.
 
+    Stems common in toxic documents and all but absent from others are taken first; then
+    stems are added one by one that explain most of the toxic documents still without one.
     ``labelled`` (``text, toxic``) is a sample of bounded size; so are the counts that
     come back from it.
     """
     toxic, clean = labelled.filter("toxic = 1"), labelled.filter("toxic = 0")
     n_toxic = toxic.count()
     least = max(3, n_toxic // 200)
-    counts = lambda rows, wanted: (rows.select("text").mapInPandas(_stem_counter(wanted), "stem string, n long")
+    counts = lambda rows, wanted: (rows.select("text").mapInArrow(_stem_counter(wanted), "stem string, n long")
                                    .groupBy("stem").agg(F.sum("n").alias("n")))
     in_toxic = {r["stem"]: r["n"] for r in counts(toxic, None).filter(F.col("n") >= least).toLocalIterator()}
     in_clean = {r["stem"]: r["n"] for r in counts(clean, frozenset(in_toxic)).toLocalIterator()}
@@ -80,8 +83,14 @@ def learn_insults(labelled: DataFrame) -> list[str]:
         for rows in batches:
             yield pd.DataFrame({"stems": [sorted(stems(text) & pure) for text in rows["text"]]})
 
+    # The longest stem that still covers the same words stands for its shorter beginnings.
+    longer = Counter()
+    for stem, n in in_toxic.items():
+        longer[stem[:-1]] = max(longer[stem[:-1]], n)
+    chosen = [stem for stem in sorted(pure) if in_toxic[stem] >= max(5, 0.03 * n_toxic, 99 * in_clean.get(stem, 0))
+              and longer[stem] < 0.95 * in_toxic[stem]]
     left = [set(r["stems"]) for r in toxic.select("text").mapInPandas(hits, "stems array<string>").toLocalIterator()]
-    chosen: list[str] = []
+    left = [found for found in left if found.isdisjoint(chosen)]
     while left:
         gain = Counter(stem for found in left for stem in found)
         best = max(gain, key=lambda s: (gain[s] - 5 * in_clean.get(s, 0), len(s), s), default="")
