@@ -85,9 +85,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
     words = files.select("file", F.inline("found"))
     # One row per vocabulary word: how rare it is among all files.
-    n_files = files.agg(F.count("*").alias("n_files"))
-    holding = words.groupBy("word").agg(F.count_distinct("file").alias("n_holding"))
-    rarity = holding.join(F.broadcast(n_files)).select("word", F.log1p(F.col("n_files") / F.col("n_holding")).alias("idf"))
+    rarity = words.groupBy("word").agg(F.log1p(F.lit(files.count()) / F.count_distinct("file")).alias("idf"))
     weighted = written(postings.join(rarity, "word", "left").fillna(0.0, ["idf"])
                        .withColumn("total", F.sum("idf").over(Window.partitionBy("label")))
                        .withColumn("key", F.row_number().over(
