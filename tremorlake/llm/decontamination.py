@@ -100,7 +100,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     slot = F.col("window").bitwiseAND(F.lit(FILTER_BITS - 1))
     # However many windows the benchmark has, the filter stays at FILTER_BITS.
     held = items.groupBy(F.shiftright(slot, 3).alias("byte")).agg(
-        F.bit_or(F.shiftleft(F.lit(1), slot.bitwiseAND(F.lit(7)).cast("int"))).alias("bits")).toPandas()
+        F.bit_or(F.call_function("shiftleft", F.lit(1), slot.bitwiseAND(F.lit(7)).cast("int"))).alias("bits")).toPandas()
     known = np.zeros(FILTER_BITS // 8, np.uint8)
     known[held["byte"].to_numpy(np.int64)] = held["bits"].to_numpy(np.uint8)
 
