@@ -9,14 +9,13 @@ a chunk is a chunk of its own and is never cut.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -106,16 +105,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]  # of the base and its inverse, grown on demand
+
+
+def _powers_upto(size: int) -> list[np.ndarray]:
+    if len(_powers[0]) < size:
+        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
+            _powers[k] = np.full(size + size // 4, base, np.uint64)
+            _powers[k][0] = 1
+            np.cumprod(_powers[k], out=_powers[k])
+    return _powers
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span's bytes, the same wherever the span stands."""
-    up, down = _powers(max(CHUNK_BYTES, 1 << len(data).bit_length()))
+    up, down = _powers_upto(len(data) + 1)
     prefix = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * up[:len(data)], out=prefix[1:])
     return mix((prefix[ends] - prefix[starts]) * down[starts] + (ends - starts).astype(np.uint64))
