@@ -36,6 +36,8 @@ BODIES = [
     (13, 200, '{"features": "none here"}', None, 0),
     (14, 200, '{"features": [null, 5, {"id": "c"}]}', None, 3),
     (15, 200, '{"features": [{"id": "d", "geometry": null, "properties": null}]}', None, 1),
+    (17, 200, '{"a": 1} junk', "malformed_json", None),
+    (18, 200, '{"a": 1}, {"b": 2}', "malformed_json", None),
     (16, 200, '{"features":\n[{"id": "e", "properties": {"place": "x\\ny"}}]}', None, 1),
 ]
 
@@ -62,7 +64,6 @@ def test_odd_shapes_still_give_one_row_per_element(spark):
 def test_copies_of_a_landing_count_once(spark):
     copies = _landings(spark).unionByName(_landings(spark).where("snapshot_id in (1, 14)"))
     assert distinct_landings(copies).count() == len(BODIES)
-    assert distinct_landings(copies, inline_limit=1).count() == len(BODIES)
 
 
 def test_latest_landing_per_key(spark):
@@ -73,6 +74,5 @@ def test_latest_landing_per_key(spark):
         (4, 2, "day", DAY, dt.datetime(2024, 2, 1, 2), "u", 200, "{}"),
         (4, 2, "day", DAY, dt.datetime(2024, 2, 1, 2), "u", 200, "{}"),
     ]
-    for limit in (10, 1):
-        chosen = latest_landings(spark.createDataFrame(rows, SCHEMA), inline_limit=limit)
-        assert sorted(r.snapshot_id for r in chosen.collect()) == [3, 4]
+    chosen = latest_landings(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(r.snapshot_id for r in chosen.collect()) == [3, 4]

@@ -16,6 +16,7 @@ from tremorlake.operators import aggregates as agg
 from tremorlake.operators.filters import above_magnitude, recent_by_instant
 from tremorlake.plans import documents, feeds, questions, storage
 from tremorlake.sources.fetch import fetch_urls
+from tremorlake.sources.storage import write_silver
 from tremorlake.sources.tables import read_quakes
 
 
@@ -27,9 +28,13 @@ def test_silver_write_replaces_only_its_run_date(spark, sf001):
     path = job_folder(spark, "silver_test")
     quakes = _quakes(spark, sf001)
     day = quakes.agg(F.max("run_date")).first()[0]
-    got = storage.silver_write(spark, sf001, path=path)
-    assert rows_of(got) == rows_of(quakes.where(F.col("run_date") == day))
-    assert spark.read.parquet(path).count() == quakes.count()
+    # A marker row in another run date must survive the write.
+    marker = quakes.where(F.col("run_date") != F.lit(day)).limit(1).withColumn("id", F.lit("marker"))
+    write_silver(marker, path)
+    for _ in range(2):
+        got = storage.silver_write(spark, sf001, path=path)
+        assert rows_of(got) == rows_of(quakes.where(F.col("run_date") == day))
+    assert spark.read.parquet(path).where("id = 'marker'").count() == 1
 
 
 def test_silver_read_scans_one_partition(spark, sf001):
@@ -182,3 +187,11 @@ def test_fetched_documents_flow_into_the_loads(spark, tmp_path):
 ], ids=lambda v: getattr(v, "__name__", "sql"))
 def test_sinks_match_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("format", ["orc", "parquet", "json"])
+def test_gold_reads_back_unchanged_in_every_format(spark, odd, format):
+    table, path = f"gold_format_{format}", job_folder(spark, "gold_format_test")
+    want = rows_of(_quakes(spark, odd))
+    for _ in range(2):
+        assert rows_of(storage.gold_write_format(spark, odd, format, table=table, path=path)) == want

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -63,7 +64,7 @@ def test_latest_revision_stream_equals_batch(spark, sf001, tmp_path):
     root = job_folder(spark, "stream_latest_test")
     for path, chunk in _land_in_parts(f"{sf001}/quake_features.parquet", landing, 3):
         pq.write_table(chunk, path)
-        events.run_latest(spark, landing, root, buckets=4)
+        events.run_latest(spark, landing, root)
     got = events.read_latest(spark, root)
     want = latest_revision(spark.read.parquet(f"{sf001}/quake_features.parquet"))
     key = ["id", "updated", "received_at"]
@@ -127,3 +128,25 @@ def test_late_rows_still_count(spark, tmp_path):
     events.run_counts(spark, f"{landing}/*", root)
     got = {(str(r.date), r.n) for r in events.read_counts(spark, root).collect()}
     assert got == {("2024-03-09", 2), ("2023-11-14", 1)}
+
+
+def test_incremental_load_keeps_landings_that_arrive_late(spark, tmp_path):
+    landing, root = str(tmp_path / "landings"), job_folder(spark, "late_landings")
+    os.makedirs(landing)
+    schema = ("snapshot_id bigint, source_id bigint, feed string, run_date date, fetched_at timestamp, "
+              "url string, http_status int, body string")
+    # Made-up landings: days arrive out of order, and the first one comes a second time.
+    for k, day in enumerate((10, 11, 8, 12, 10)):
+        at = dt.datetime(2024, 3, day, 1)
+        row = (day, 1, "day", at.date(), at, "u", 200, '{"features": [{"id": "e%d", "properties": {}}]}' % day)
+        spark.createDataFrame([row], schema).write.parquet(f"{landing}/{k}")
+        feeds.run_incremental(spark, f"{landing}/*", root)
+    feeds.run_incremental(spark, f"{landing}/*", root)
+    assert sorted(r.id for r in feeds.read_incremental_gold(spark, root).collect()) == ["e10", "e11", "e12", "e8"]
+
+
+def test_folded_revisions_read_the_same(spark, sf001):
+    root = job_folder(spark, "folded_revisions")
+    before = rows_of(events.stream_latest_revision(spark, sf001, root))
+    events.compact_latest(spark, root)
+    assert rows_of(events.read_latest(spark, root)) == before

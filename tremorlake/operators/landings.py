@@ -17,59 +17,21 @@ from tremorlake.schemas import DOCUMENT_DDL, FEATURE_STRUCT
 # Reasons a landing is rejected, in the order they are tested.
 REJECT_REASONS = ("http_status", "empty_body", "malformed_json", "not_object")
 
-# Up to this many duplicated ids are filtered with an inline list; beyond it the whole
-# table is de-duplicated with one shuffle.
-INLINE_ID_LIMIT = 10_000
 
-
-def distinct_landings(snapshots: DataFrame, inline_limit: int = INLINE_ID_LIMIT) -> DataFrame:
+def distinct_landings(snapshots: DataFrame) -> DataFrame:
     """One row per ``snapshot_id``: rows equal in ``snapshot_id`` are copies.
 
-    The ids listed more than once are found with an aggregate over the id column alone.
-    When there are few of them (the usual case) only those rows are shuffled to keep
-    one copy, and every other landing passes through without moving its body.
-    """
-    repeated = (
-        snapshots.groupBy("snapshot_id").count().where(F.col("count") > 1).select("snapshot_id")
-    )
-    ids = [r.snapshot_id for r in repeated.limit(inline_limit + 1).collect()]
-    if not ids:
-        return spread_landings(snapshots)
-    if len(ids) > inline_limit:
-        return snapshots.dropDuplicates(["snapshot_id"])
-    listed = F.col("snapshot_id").isin(ids)
-    singles = snapshots.where(~listed)
-    copies = snapshots.where(listed).dropDuplicates(["snapshot_id"])
-    return spread_landings(singles.unionByName(copies))
-
-
-def spread_landings(landings: DataFrame) -> DataFrame:
-    """Give body parsing at least one task per core.
-
-    Parquet splits by compressed size, and a few compressed megabytes of landings can
-    hold many megabytes of JSON to parse.  When the scan yields fewer partitions than
-    the cluster has cores, the landings are spread by ``snapshot_id``; otherwise (the
-    usual case on large inputs) they are left where they are.
+    The one shuffle also deals the bodies out evenly for parsing.
     """
-    cores = landings.sparkSession.sparkContext.defaultParallelism
-    if landings.rdd.getNumPartitions() >= cores:
-        return landings
-    return landings.repartition(cores, "snapshot_id")
+    return snapshots.dropDuplicates(["snapshot_id"])
 
 
-def latest_landings(
-    snapshots: DataFrame,
-    keys: tuple[str, ...] = ("source_id", "feed", "run_date"),
-    inline_limit: int = INLINE_ID_LIMIT,
-) -> DataFrame:
+def latest_landings(snapshots: DataFrame,
+                    keys: tuple[str, ...] = ("source_id", "feed", "run_date")) -> DataFrame:
     """Per ``keys``, the landing with the latest ``fetched_at``, then the larger ``snapshot_id``.
 
     The choice is an aggregate over narrow columns with map-side partial aggregation,
     so a source holding a large share of all landings does not overload one task.
-    When at most ``inline_limit`` landings are chosen (one run date of one feed: one
-    per source), they are picked by an inline id list and only they are shuffled, to
-    drop copies.  Beyond that bound they are picked by a semi-join on the ids, and
-    copies collapse on the join's partitioning.
     """
     chosen = (
         snapshots.select(*keys, "fetched_at", "snapshot_id")
@@ -77,10 +39,7 @@ def latest_landings(
         .agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("latest"))
         .select(F.col("latest.snapshot_id").alias("snapshot_id"))
     )
-    ids = [r.snapshot_id for r in chosen.limit(inline_limit + 1).collect()]
-    if len(ids) <= inline_limit:
-        return snapshots.where(F.col("snapshot_id").isin(ids)).dropDuplicates(["snapshot_id"])
-    return snapshots.join(chosen, "snapshot_id", "left_semi").dropDuplicates(["snapshot_id"])
+    return distinct_landings(snapshots.join(chosen, "snapshot_id", "left_semi"))
 
 
 def _blank(body: Column) -> Column:
@@ -104,12 +63,14 @@ def parse_landings(landings: DataFrame) -> DataFrame:
     with_doc = landings.withColumn("_doc", F.when(parseable, F.from_json(body, DOCUMENT_DDL)))
     doc = F.col("_doc")
     clean_parse = doc.isNotNull() & doc["_corrupt_record"].isNull()
+    # Read as the only element of an array: text after the document, or a second one, shows.
+    one_value = F.coalesce(F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "ARRAY<STRING>")) == 1, F.lit(False))
     is_object = clean_parse | (parseable & F.json_object_keys(body).isNotNull())
     reason = (
         F.when(~ok_status, F.lit("http_status"))
         .when(_blank(body), F.lit("empty_body"))
+        .when(~one_value, F.lit("malformed_json"))
         .when(is_object, F.lit(None).cast("string"))
-        .when(F.try_parse_json(body).isNull(), F.lit("malformed_json"))
         .otherwise(F.lit("not_object"))
     )
     one_by_one = F.transform(

@@ -9,8 +9,8 @@ touches:
    (its ``compare`` columns are strictly greater) and which incoming rows lose;
 3. the touched partitions are those of winning incoming rows and of replaced rows;
 4. the new contents of the touched partitions (stored rows minus replaced ones, plus
-   winners) are staged in the shared folder, which cuts the lineage to the table being
-   rewritten, and then overwrite exactly those partitions.
+   winners) overwrite exactly those partitions, and a partition that loses its last row
+   is overwritten with no rows.
 
 No id is ever stored twice: an id lives in one partition, and it is removed from
 its old partition whenever its replacement lands in another.  Applying the same
@@ -20,17 +20,12 @@ appended.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from tremorlake.config import job_folder
-from tremorlake.sources.storage import replace_partitions_from, write_partitions
-
-
-# Incoming ids up to this count are broadcast to the scan of the stored keys.
-BROADCAST_ID_LIMIT = 1_000_000
-
+from tremorlake.sources.storage import write_partition, write_partitions
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -40,34 +35,25 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def upsert_by_id(spark: SparkSession, path: str, best: DataFrame, key: str = "id",
-                 compare: tuple[str, ...] = ("updated",), partition: str = "date",
-                 partition_from_key: bool = False) -> None:
-    """Insert new ids and replace stored rows an incoming row is strictly newer than.
-
-    ``partition_from_key`` declares that the partition value is a function of the key
-    (a hash bucket of the id): a stored row of an incoming id can then only sit in one
-    of the incoming rows' partitions, so only those partitions are read at all.
-    """
+                 compare: tuple[str, ...] = ("updated",), partition: str = "date") -> None:
+    """Insert new ids and replace stored rows an incoming row is strictly newer than."""
     stored = _stored(spark, path)
     if stored is None:
         write_partitions(best, path, (partition,), spread=key)
         return
-    # The incoming rows feed several branches below; staging them once keeps their
-    # (possibly expensive) lineage from being recomputed in each branch.
-    staging = job_folder(spark, "upsert")
-    best.write.parquet(f"{staging}/incoming")
-    best = spark.read.parquet(f"{staging}/incoming")
-    if partition_from_key:
-        # At most one value per bucket, so the list is bounded by the bucket count.
-        buckets = [r[0] for r in best.select(partition).distinct().collect()]
-        stored = stored.where(F.col(partition).isin(buckets))
+    # The incoming rows feed several branches below.
+    best = best.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _replace(spark, path, stored, best, key, compare, partition)
+    finally:
+        best.unpersist()
+
+
+def _replace(spark: SparkSession, path: str, stored: DataFrame, best: DataFrame, key: str,
+             compare: tuple[str, ...], partition: str) -> None:
     stored_keys = stored.select(
         F.col(key).alias("_k"), F.struct(*compare).alias("_c"), F.col(partition).alias("_p"))
     incoming_ids = best.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull())
-    if best.count() <= BROADCAST_ID_LIMIT:
-        # A checked number of incoming ids: broadcast them and match the stored keys
-        # where they are read, so the table's key columns are never shuffled.
-        incoming_ids = F.broadcast(incoming_ids)
     matched = stored_keys.join(incoming_ids, "_k")
     probe = best.select(key, F.struct(*compare).alias("_in")).join(
         matched, F.col(key) == F.col("_k"), "left")
@@ -81,5 +67,9 @@ def upsert_by_id(spark: SparkSession, path: str, best: DataFrame, key: str = "id
             .join(replaced.select(key), key, "left_anti"))
     new_contents = kept.unionByName(winners.select(*stored.columns))
 
-    write_partitions(new_contents, f"{staging}/contents", (partition,), spread=key)
-    replace_partitions_from(spark, f"{staging}/contents", path, (partition,))
+    # At most one row per touched partition.
+    left = new_contents.select(F.col(partition).alias("_p")).distinct()
+    emptied = [r["_p"] for r in touched.join(left, touched["_p"].eqNullSafe(left["_p"]), "left_anti").collect()]
+    write_partitions(new_contents, path, (partition,), spread=key)
+    for value in emptied:
+        write_partition(spark.createDataFrame([], stored.schema), path, {partition: value})

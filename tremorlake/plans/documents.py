@@ -20,7 +20,7 @@ from tremorlake.operators.landings import (
     latest_landings,
     parse_landings,
 )
-from tremorlake.schemas import FEATURE_STRUCT, FLOAT_PROPERTIES, INT_PROPERTIES
+from tremorlake.schemas import FLOAT_PROPERTIES, INT_PROPERTIES
 from tremorlake.sources import bronze
 from tremorlake.sources.tables import read_snapshots
 
@@ -93,7 +93,7 @@ def write_landing_outcomes(parsed: DataFrame, folder: str) -> None:
     outcomes = parsed.select(
         "snapshot_id", "source_id", "feed", "run_date", "fetched_at", "url", "http_status",
         "accepted", "reason", "n_features",
-        F.when(~F.col("accepted"), F.col("body")).alias("body"),
+        F.when(~F.col("accepted"), F.col("body")).alias("body"), "features",
         F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
     )
     outcomes.write.mode("overwrite").partitionBy("outcome").parquet(folder)
@@ -102,13 +102,17 @@ def write_landing_outcomes(parsed: DataFrame, folder: str) -> None:
 def quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every distinct landing accepted or rejected, with the reason of a rejection.
 
-    The outcomes are written (rejected landings with raw body and reason) and read
-    back, so each body is parsed once.
+    The outcomes are written to ``<folder>/landings`` (rejected ones with raw body and
+    reason) and read back, so each body is parsed once; the accepted documents' features
+    go to ``<folder>/features``.
     """
     folder = folder or job_folder(spark, "quarantine")
     parsed = parse_landings(distinct_landings(read_snapshots(spark, data_dir)))
-    write_landing_outcomes(parsed, folder)
-    return spark.read.parquet(folder).select("snapshot_id", "accepted", "reason", "n_features")
+    write_landing_outcomes(parsed, f"{folder}/landings")
+    outcomes = spark.read.schema(parsed.schema).parquet(f"{folder}/landings")
+    rows = feat.typed_features(explode(outcomes.where(F.col("accepted"))), ("snapshot_id", "pos"))
+    rows.write.mode("overwrite").parquet(f"{folder}/features")
+    return outcomes.select("snapshot_id", "accepted", "reason", "n_features")
 
 
 def explode_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,9 +152,11 @@ def json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     The body is parsed into a VARIANT, which keeps every JSON type (a number stays a
     number, a numeric string stays a string), and written back as compact JSON, so
     parsing the text gives every feature's id, properties and coordinates unchanged.
+    A document that repeats a key has no such form and keeps its own text, on one line.
     """
     docs = good_documents(spark, data_dir)
-    return docs.select("snapshot_id", "n_features", F.to_json(F.parse_json("body")).alias("text"))
+    return docs.select("snapshot_id", "n_features", F.coalesce(
+        F.to_json(F.try_parse_json("body")), bronze.one_line(F.col("body"))).alias("text"))
 
 
 RUN_PARTITION_SQL = """
@@ -181,8 +187,9 @@ WITH landed AS (
 """
 
 BRONZE_WRITE_SQL = LANDED_SQL + r"""
-SELECT source_id, feed, run_date, snapshot_id, regexp_replace(body, '
-||
+SELECT source_id, feed, run_date, snapshot_id, regexp_replace(body, '
+|
+|
 ', ' ', 'g') AS body
 FROM landed
 """
@@ -214,17 +221,17 @@ def bronze_read_lines(spark: SparkSession, data_dir: str, root: str | None = Non
     """Features per landed line; lines that are not JSON objects are reported as rejected.
 
     Lands the area first (as ``bronze_write`` leaves it), then reads every line with
-    the fixed document schema.  Rejected lines are written with their reason under
-    ``<root>/rejected``.
+    the fixed document schema.  Every line's outcome is written under ``<root>/lines``,
+    rejected ones with their reason and text.
     """
     root = root or job_folder(spark, "bronze")
     bronze.write_bronze(landable(read_snapshots(spark, data_dir)), root)
     lines = bronze.read_bronze_lines(spark, root).withColumn("http_status", F.lit(200))
-    parsed = parse_landings(lines)
-    (parsed.where(~F.col("accepted"))
-     .select("source_id", "feed", "run_date", "reason", "body")
-     .write.mode("overwrite").parquet(f"{root}/rejected"))
-    return parsed.where(F.col("accepted")).select("source_id", "feed", "run_date", "n_features")
+    parsed = parse_landings(lines).select("source_id", "feed", "run_date", "accepted", "reason", "n_features",
+                                          F.when(~F.col("accepted"), F.col("body")).alias("body"))
+    parsed.write.mode("overwrite").parquet(f"{root}/lines")
+    outcomes = spark.read.schema(parsed.schema).parquet(f"{root}/lines")
+    return outcomes.where(F.col("accepted")).select("source_id", "feed", "run_date", "n_features")
 
 
 def bronze_read_document(spark: SparkSession, data_dir: str, snapshot_id: int | None = None,
@@ -244,6 +251,5 @@ def bronze_read_document(spark: SparkSession, data_dir: str, snapshot_id: int |
         raise ValueError(f"landing {snapshot_id} is not a JSON object document: {status.reason}")
     folder = folder or job_folder(spark, "document")
     chosen.select("body").coalesce(1).write.mode("overwrite").text(folder)
-    document = bronze.read_document(spark, folder, f"features ARRAY<{FEATURE_STRUCT}>")
-    return document.select(F.posexplode("features").alias("pos", "feature")).select(
-        F.col("pos").cast("int").alias("pos"), F.col("feature.id").alias("id"))
+    document = parse_landings(bronze.read_document(spark, folder).withColumn("http_status", F.lit(200)))
+    return explode(document, keep=()).select(F.col("pos").cast("int").alias("pos"), F.col("feature.id").alias("id"))

@@ -32,15 +32,13 @@ SILVER_READ_SQL = LATEST_RUN_DATE_ROWS_SQL
 
 
 def silver_write(spark: SparkSession, data_dir: str, run_date=None, path: str | None = None) -> DataFrame:
-    """Write all run dates to silver, rewrite one (replacing only its partition), read it back.
-
-    The read-back shows that rewriting the run date keeps one copy of its rows.
-    """
+    """Write one run date (default the latest) to silver, replacing only its partition, and read it back."""
     quakes = read_quakes(spark, data_dir)
     day = to_date(run_date) or _latest_run_date(quakes)
     path = path or job_folder(spark, "silver")
-    storage.write_silver(quakes, path)
-    storage.write_silver(quakes.where(F.col("run_date") == F.lit(day)), path)
+    if day is None:
+        return quakes
+    storage.write_partition(quakes.where(F.col("run_date") == F.lit(day)), path, {"run_date": day})
     return storage.read_silver(spark, path, run_date=day).select(*quakes.columns)
 
 
@@ -136,3 +134,22 @@ def gold_write_partitioned(spark: SparkSession, data_dir: str, path: str | None
     if one_day is not None:
         storage.write_partitions(rows.where(F.col("date") == F.lit(one_day)), path, ("date",))
     return spark.read.parquet(path).groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+
+
+GOLD_WRITE_FORMAT_SQL = "SELECT * FROM quake_features"
+
+
+def gold_write_format(spark: SparkSession, data_dir: str, format: str = "orc", options: dict[str, str] | None = None,
+                      mode: str = "replace", table: str | None = None, path: str | None = None) -> DataFrame:
+    """Gold written in a chosen storage format, replacing or appending, and read back unchanged.
+
+    JSON leaves out null fields and truncates timestamps unless told otherwise, so it gets
+    options that keep both; the caller's ``options`` come on top.
+    """
+    if mode not in ("replace", "append"):
+        raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
+    faithful = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"} if format == "json" else {}
+    table, path = table or _table("gold"), path or job_folder(spark, "gold_format")
+    storage.write_gold(read_quakes(spark, data_dir), table, path, "overwrite" if mode == "replace" else "append",
+                       format=format, options=faithful | (options or {}))
+    return storage.scan_gold(spark, table)

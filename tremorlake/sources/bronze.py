@@ -88,10 +88,6 @@ def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     return read_bronze_lines(spark, root).join(read_bronze_manifest(spark, root), list(PARTITIONS))
 
 
-def read_document(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a file holding one JSON document, which may span lines, with a fixed schema.
-
-    A file that is not a JSON object fails the read instead of giving an empty result.
-    """
-    return (spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST")
-            .json(path))
+def read_document(spark: SparkSession, path: str) -> DataFrame:
+    """The whole text of one landed file as ``body``; the document may span lines."""
+    return spark.read.text(path, wholetext=True).withColumnRenamed("value", "body")

@@ -26,9 +26,15 @@ def write_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...],
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
+def write_partition(df: DataFrame, path: str, values: dict[str, object]) -> None:
+    """Replace one partition by ``df``, which may be empty; others stay as they are."""
+    folder = "/".join(f"{name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for name, value in values.items())
+    df.drop(*values).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def write_silver(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("run_date",)) -> None:
     """Silver Parquet; rewriting a run date replaces that partition and no other."""
-    write_partitions(df, path, partition_by)
+    write_partitions(df, path, partition_by, spread="id" if "id" in df.columns else None)
 
 
 def read_silver(spark: SparkSession, path: str, schema: StructType | None = None,
@@ -66,12 +72,13 @@ def _spread_by(df: DataFrame, partition_by: tuple[str, ...], spread: str | None)
 
 def write_gold(df: DataFrame, table: str, path: str, mode: str,
                partition_by: tuple[str, ...] = (), spread: str | None = "id",
-               observation: Observation | None = None) -> None:
+               observation: Observation | None = None, format: str = "parquet",
+               options: dict[str, str] | None = None) -> None:
     """Create the gold table if it is absent, then ``overwrite`` or ``append`` its rows.
 
     ``overwrite`` replaces every row (static partition overwrite); ``append`` keeps
     earlier rows and duplicates.  An ``observation`` receives the written row count
-    as ``n``.
+    as ``n``.  ``options`` go to the storage ``format``.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"gold write mode must be 'overwrite' or 'append', not {mode!r}")
@@ -80,7 +87,7 @@ def write_gold(df: DataFrame, table: str, path: str, mode: str,
         # Observed above the exchange, so the sampling pass of the range partitioner
         # is not counted.
         spread_rows = spread_rows.observe(observation, F.count(F.lit(1)).alias("n"))
-    writer = spread_rows.write.format("parquet").mode(mode).option("path", path)
+    writer = spread_rows.write.format(format).options(**options or {}).mode(mode).option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if mode == "overwrite":
@@ -96,10 +103,3 @@ def scan_gold(spark: SparkSession, table: str) -> DataFrame:
 def gold_projection(spark: SparkSession, gold: DataFrame) -> DataFrame:
     """Region, time and magnitude of gold as a SQL source for the questions."""
     return spark.sql("SELECT area, time, mag FROM {gold}", gold=gold)
-
-
-def replace_partitions_from(spark: SparkSession, staged_path: str, path: str,
-                            partition_by: tuple[str, ...]) -> None:
-    """Overwrite the partitions present in a staged copy; the staged copy cuts the lineage."""
-    staged = spark.read.parquet(staged_path)
-    write_partitions(staged, path, partition_by, spread="id" if "id" in staged.columns else None)

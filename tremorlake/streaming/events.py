@@ -8,8 +8,8 @@ strictly in ``received_at`` order, and some arrive days late.
   counts of the (date, region) cells it touched, and the sink keeps, per cell, the
   value of the latest epoch.
 - ``stream_latest_revision``: each micro-batch is reduced to one latest row per id
-  and upserted into a table partitioned by a hash bucket of the id; only touched
-  buckets are rewritten, and an older revision never replaces a newer one.
+  and written as a delta, so a batch writes in proportion to its own size; reads take
+  each id's latest row over the deltas, and ``compact_latest`` folds them into a base.
 - ``stream_strong_events``: a stateful aggregation per id keeps the earliest arrival
   above the threshold and the largest magnitude; an alert is emitted the first time
   an id has such an arrival, and the alert log is checked so a replayed or restarted
@@ -18,27 +18,27 @@ strictly in ``received_at`` order, and some arrive days late.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tremorlake.config import DEFAULT_THRESHOLD, job_folder
 from tremorlake.operators.aggregates import quake_events
-from tremorlake.operators.merge import upsert_by_id
 from tremorlake.operators.revisions import latest_revision
+from tremorlake.sources.storage import write_partition
 from tremorlake.sources.tables import QUAKE_FEATURES
 from tremorlake.streaming.sinks import (
     EPOCH,
+    base_snapshot,
     compact_log,
     epoch_writer,
     landing_stream,
     read_current,
+    read_epochs,
     run_available,
 )
 
-# Buckets of the latest-revision table; each upsert rewrites only the buckets it touches.
-DEFAULT_BUCKETS = 64
-
 
 def _delivery_stream(spark: SparkSession, folder: str, file_glob: str | None) -> DataFrame:
     schema = spark.read.parquet(f"{folder}/{file_glob}" if file_glob else folder).schema
@@ -77,24 +77,34 @@ def stream_count_by_day_area(spark: SparkSession, data_dir: str, root: str | Non
 
 # --- latest revision --------------------------------------------------------------
 
-def latest_upserter(target: str, buckets: int = DEFAULT_BUCKETS):
-    """``foreachBatch`` function upserting each batch's latest revisions into ``target``."""
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        best = latest_revision(batch).withColumn(
-            "_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-        upsert_by_id(batch.sparkSession, target, best, compare=("updated", "received_at"),
-                     partition="_bucket", partition_from_key=True)
-    return upsert
+def latest_writer(root: str):
+    """``foreachBatch`` function writing each batch's latest revisions as a delta of its own."""
+    deltas = epoch_writer(f"{root}/latest")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        deltas(latest_revision(batch), epoch_id)
+    return write
 
 
-def run_latest(spark: SparkSession, folder: str, root: str, file_glob: str | None = None,
-               buckets: int = DEFAULT_BUCKETS) -> None:
-    stream = _delivery_stream(spark, folder, file_glob)
-    run_available(stream, latest_upserter(f"{root}/latest", buckets), f"{root}/checkpoint")
+def run_latest(spark: SparkSession, folder: str, root: str, file_glob: str | None = None) -> None:
+    run_available(_delivery_stream(spark, folder, file_glob), latest_writer(root), f"{root}/checkpoint")
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/latest").drop("_bucket")
+    """One row per event over all deltas, or over the folded base and the deltas after it."""
+    deltas = read_epochs(spark, f"{root}/latest")
+    base, upto = base_snapshot(spark, f"{root}/latest_base")
+    if base is not None:
+        deltas = deltas.where(F.col(EPOCH) > F.lit(upto)).drop(EPOCH).unionByName(base)
+    return latest_revision(deltas.drop(EPOCH))
+
+
+def compact_latest(spark: SparkSession, root: str) -> int | None:
+    """Fold the deltas written so far into a base that later reads start from."""
+    last = read_epochs(spark, f"{root}/latest").agg(F.max(EPOCH)).first()[0]
+    if last is not None:
+        write_partition(read_latest(spark, root), f"{root}/latest_base", {"upto": last})
+    return last
 
 
 def stream_latest_revision(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -112,6 +122,13 @@ def alert_writer(root: str):
     aggregates = epoch_writer(f"{root}/aggregates")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)  # both writes share one aggregation
+        try:
+            record(batch, epoch_id)
+        finally:
+            batch.unpersist()
+
+    def record(batch: DataFrame, epoch_id: int) -> None:
         aggregates(batch, epoch_id)
         spark = batch.sparkSession
         strong = batch.where(F.col("first_alert_at").isNotNull()).select("id", "first_alert_at")

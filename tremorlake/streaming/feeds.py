@@ -1,8 +1,7 @@
 """Incremental load: every newly landed day document's features appended to a gold output.
 
-The landing table is read as a stream of files.  Copies of one landing (same
-``snapshot_id``, same ``fetched_at``) are dropped within a watermark on
-``fetched_at``, so the de-duplication state stays bounded.  Each micro-batch is
+The landing table is read as a stream of files.  A ledger of loaded ``snapshot_id``s,
+one folder per epoch, keeps a copy in a later batch from loading twice.  Each micro-batch is
 parsed once; rejected landings go to a quarantine folder and accepted documents'
 features, stamped with the batch's load time, to the job's own gold folder.  Both
 are written per epoch, so a replayed batch replaces its own output, and the
@@ -14,31 +13,42 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.config import job_folder
 from tremorlake.operators import features as feat
-from tremorlake.operators.landings import explode_features, parse_landings
+from tremorlake.operators.landings import distinct_landings, explode_features, parse_landings
 from tremorlake.sources.tables import FEED_SNAPSHOTS
 from tremorlake.streaming.sinks import EPOCH, landing_stream, run_available
 
-# Copies of a landing are listed together; a day is ample room for them to meet.
-COPY_WATERMARK = "1 day"
+LOADED = "snapshot_id BIGINT, epoch INT"
 
 
 def day_landings(snapshots: DataFrame) -> DataFrame:
-    """Day-feed landings of a stream, one per ``snapshot_id``."""
-    return (snapshots.where(F.col("feed") == "day")
-            .withWatermark("fetched_at", COPY_WATERMARK)
-            .dropDuplicatesWithinWatermark(["snapshot_id"]))
+    return snapshots.where(F.col("feed") == "day")
 
 
-def incremental_batch_writer(gold: str, quarantine: str):
+def new_landings(batch: DataFrame, ledger: str, epoch_id: int) -> DataFrame:
+    """The batch's landings that no earlier epoch loaded, one per ``snapshot_id``.
+
+    However late a landing arrives, it counts once.  A replayed epoch does not see its
+    own entries.
+    """
+    try:
+        loaded = batch.sparkSession.read.schema(LOADED).parquet(ledger)
+    except AnalysisException:  # nothing loaded yet
+        return distinct_landings(batch)
+    earlier = loaded.where(F.col(EPOCH) < epoch_id).select("snapshot_id")
+    return distinct_landings(batch.join(earlier, "snapshot_id", "left_anti"))
+
+
+def incremental_batch_writer(gold: str, quarantine: str, ledger: str):
     """``foreachBatch`` function: quarantine rejected landings, append accepted features."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         loaded_at = dt.datetime.now(dt.timezone.utc)
-        parsed = parse_landings(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parse_landings(new_landings(batch, ledger, epoch_id)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             (parsed.where(~F.col("accepted"))
              .select("snapshot_id", "source_id", "feed", "run_date", "fetched_at", "url",
@@ -48,6 +58,7 @@ def incremental_batch_writer(gold: str, quarantine: str):
             rows = feat.typed_features(exploded)
             (feat.to_canonical(rows, loaded_at)
              .write.mode("overwrite").parquet(f"{gold}/{EPOCH}={epoch_id}"))
+            parsed.select("snapshot_id").write.mode("overwrite").parquet(f"{ledger}/{EPOCH}={epoch_id}")
         finally:
             parsed.unpersist()
     return write
@@ -58,7 +69,7 @@ def run_incremental(spark: SparkSession, landing_folder: str, root: str,
     """Process every day landing not yet loaded into ``<root>/gold``, then stop."""
     schema = spark.read.parquet(f"{landing_folder}/{file_glob}" if file_glob else landing_folder).schema
     stream = day_landings(landing_stream(spark, landing_folder, schema, file_glob))
-    run_available(stream, incremental_batch_writer(f"{root}/gold", f"{root}/quarantine"),
+    run_available(stream, incremental_batch_writer(f"{root}/gold", f"{root}/quarantine", f"{root}/loaded"),
                   f"{root}/checkpoint")
 
 

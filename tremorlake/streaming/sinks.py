@@ -55,7 +55,7 @@ def read_epochs(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def _base_epoch(spark: SparkSession, base: str) -> tuple[DataFrame | None, int | None]:
+def base_snapshot(spark: SparkSession, base: str) -> tuple[DataFrame | None, int | None]:
     try:
         snapshots = spark.read.parquet(base)
     except AnalysisException:  # not compacted yet
@@ -73,7 +73,7 @@ def read_current(spark: SparkSession, log: str, keys: list[str], base: str | Non
     epochs after it are read; older epoch folders are pruned away by their partition
     value.
     """
-    snapshot, upto = _base_epoch(spark, base) if base else (None, None)
+    snapshot, upto = base_snapshot(spark, base) if base else (None, None)
     rows = read_epochs(spark, log)
     if snapshot is None:
         return latest_by_key(rows, keys)
