@@ -21,7 +21,7 @@ from tremorlake.sources.tables import read_table
 
 WINDOW = 5
 SIMILARITY = 0.8   # of an item's words that must stand in matched windows
-CONSISTENCY = 0.8  # of the placeholder words that must map one to one
+CONSISTENCY = 0.9  # of the placeholder words that must map one to one
 MAX_SLOTS = 2      # placeholders in a window; with more it says too little
 
 UNITS = ("km m cm mm mi ft kg g mg lb oz l ml s min h hour hours minute minutes second seconds day days week weeks month "

@@ -95,7 +95,7 @@ def fit_centroids(training: DataFrame) -> tuple[np.ndarray, list[str], np.ndarra
 
     fitted = (sample.groupBy("lang").applyInPandas(fit, "lang string, centre array<double>, lowest double")
               .orderBy("lang").toPandas())
-    centres = np.array(fitted["centre"].tolist(), np.float32).reshape(len(fitted), -1)
+    centres = np.array(fitted["centre"].tolist(), np.float32).reshape(len(fitted), DIMENSIONS)
     return idf, fitted["lang"].tolist(), centres, fitted["lowest"].to_numpy()
 
 
