@@ -20,7 +20,7 @@ from tremorlake.operators.landings import (
     latest_landings,
     parse_landings,
 )
-from tremorlake.schemas import FLOAT_PROPERTIES, INT_PROPERTIES
+from tremorlake.schemas import FEATURE_STRUCT, FLOAT_PROPERTIES, INT_PROPERTIES
 from tremorlake.sources import bronze
 from tremorlake.sources.tables import read_snapshots
 
@@ -123,8 +123,17 @@ def explode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 26 properties of every feature as columns, unparsed (times as epoch ms)."""
-    exploded = explode(good_documents(spark, data_dir)).withColumn("pos", F.col("pos").cast("int"))
+    """The 26 properties of every feature as columns, unparsed (times as epoch ms).
+
+    The documents are written as lines and read by the JSON source, which keeps every
+    number as it is spelled; parsing a column would turn 2.310 into 2.31.
+    """
+    folder = job_folder(spark, "properties")
+    good_documents(spark, data_dir).select(F.concat(
+        F.lit('{"snapshot_id":'), F.col("snapshot_id").cast("string"), F.lit(',"document":'),
+        bronze.one_line(F.col("body")), F.lit("}"))).write.text(folder)
+    lines = spark.read.schema(f"snapshot_id BIGINT, document STRUCT<features: ARRAY<{FEATURE_STRUCT}>>").json(folder)
+    exploded = explode(lines.select("snapshot_id", "document.features")).withColumn("pos", F.col("pos").cast("int"))
     return feat.property_text(exploded)
 
 
