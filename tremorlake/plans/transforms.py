@@ -8,7 +8,7 @@ no shuffle; the ``distinct`` variants add one map-side-combined aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.config import DEFAULT_AS_OF
@@ -317,3 +317,33 @@ SELECT * FROM quake_features WHERE id IS NULL
 def latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event id: its latest revision across all deliveries."""
     return keep_latest(read_quakes(spark, data_dir))
+
+
+REVISION_HISTORY_SQL = """
+WITH revision AS (
+  SELECT id, updated, mag, status, min(received_at) OVER (PARTITION BY id, updated) AS first_received_at,
+         row_number() OVER (PARTITION BY id, updated
+                            ORDER BY received_at DESC, mag DESC NULLS LAST, status DESC NULLS LAST) AS rk
+  FROM quake_features)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS revision, make_timestamp(updated * 1000) AS valid_from,
+       make_timestamp(lead(updated) OVER w * 1000) AS valid_to, mag, mag - lag(mag) OVER w AS mag_change,
+       status, first_received_at
+FROM revision WHERE rk = 1 WINDOW w AS (PARTITION BY id ORDER BY updated)
+"""
+
+
+def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision of every event with the time span it held.
+
+    Magnitudes can so be read as of any moment.  Repeated deliveries of a revision
+    collapse before the window, which then holds one row per revision of an event.
+    """
+    revisions = (read_quakes(spark, data_dir).groupBy("id", "updated")
+                 .agg(F.max(F.struct("received_at", "mag", "status")).alias("latest"),
+                      F.min("received_at").alias("first_received_at")))
+    in_order = Window.partitionBy("id").orderBy("updated")
+    mag = F.col("latest.mag")
+    return revisions.select(
+        "id", F.row_number().over(in_order).alias("revision"), times.epoch_ms_to_timestamp("updated").alias("valid_from"),
+        times.epoch_ms_to_timestamp(F.lead("updated").over(in_order)).alias("valid_to"), mag.alias("mag"),
+        (mag - F.lag(mag).over(in_order)).alias("mag_change"), F.col("latest.status").alias("status"), "first_received_at")
