@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -137,3 +138,38 @@ def test_bronze_read_document_rejects_a_bad_body(spark, sf001):
 def test_documents_match_sql(spark, request, scale, job, sql):
     data = request.getfixturevalue(scale)
     assert_same(job(spark, data), data, sql)
+
+
+def _drift(landings):
+    """Counts per run date and property from a plain reading of the landings."""
+    numeric = set(fo.FLOATS + fo.INTS + ("time", "updated"))
+    features = {}
+    for landing in landings:
+        features.setdefault(landing["run_date"], []).extend(
+            (f.get("properties") if isinstance(f, dict) else None) or {} for f in fo.features(landing))
+    want = []
+    for day, props in features.items():
+        for name in {*fo.PROPS, *(n for p in props for n in p)} if props else ():
+            values = [p[name] for p in props if p.get(name) is not None]
+            want.append((day, name, name in fo.PROPS, sum(name not in p for p in props),
+                         sum(name in p and p[name] is None for p in props), len(values),
+                         sum(fo.fnum(v) is None for v in values) if name in numeric else 0))
+    return sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_property_drift(spark, request, scale):
+    data = request.getfixturevalue(scale)
+    assert rows_of(d.property_drift(spark, data)) == _drift(fo.landings(data))
+
+
+def test_property_drift_of_odd_features(spark, tmp_path):
+    # Made-up documents: elements that are no features, repeated names, names of other case.
+    day = dt.date(2024, 1, 2)
+    bodies = ['{"features":[null, 5, {}, {"properties":null}, {"properties":{"mag":"x","mag":1,"Mag":true,"sig":" 1e2 ","gap":[1]}}]}',
+              '{"features":[]}', '{"features":7}', '{"features":[{"properties":{"mag":null,"tz":true,"extra.name":null}}]}']
+    rows = [(k, day, 200, body) for k, body in enumerate(bodies)]
+    spark.createDataFrame([*rows, rows[0]], "snapshot_id long, run_date date, http_status int, body string").write.parquet(
+        f"{tmp_path}/feed_snapshots.parquet")
+    landings = [{"run_date": day, "http_status": 200, "body": body} for body in bodies if body != bodies[2]]
+    assert rows_of(d.property_drift(spark, str(tmp_path))) == _drift(landings)

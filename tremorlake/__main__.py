@@ -13,11 +13,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tremorlake.plans import documents, feeds, loads, questions, storage, transforms
+from tremorlake.plans import documents, feeds, loads, questions, relations, storage, transforms
 from tremorlake.session import build_session
 from tremorlake.streaming import events, feeds as stream_feeds
 
-_MODULES = (questions, transforms, documents, feeds, storage, loads, events, stream_feeds)
+_MODULES = (questions, relations, transforms, documents, feeds, storage, loads, events, stream_feeds)
 
 
 def jobs() -> dict:

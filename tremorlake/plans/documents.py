@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.config import job_folder
-from tremorlake.functions.numeric import lenient_double, lenient_long
+from tremorlake.functions.numeric import DECIMAL_NUMBER, lenient_double, lenient_long
 from tremorlake.functions.times import run_partition as partition_key
 from tremorlake.operators import features as feat
 from tremorlake.operators.landings import (
@@ -20,8 +20,9 @@ from tremorlake.operators.landings import (
     latest_landings,
     parse_landings,
 )
-from tremorlake.schemas import FEATURE_STRUCT, FLOAT_PROPERTIES, INT_PROPERTIES
+from tremorlake.schemas import EPOCH_PROPERTIES, FEATURE_STRUCT, FLOAT_PROPERTIES, INT_PROPERTIES, PROPERTY_NAMES
 from tremorlake.sources import bronze
+from tremorlake.sources.storage import written
 from tremorlake.sources.tables import read_snapshots
 
 
@@ -168,6 +169,37 @@ def json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.to_json(F.try_parse_json("body")), bronze.one_line(F.col("body"))).alias("text"))
 
 
+def property_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each run date's feature properties depart from the fixed schema.
+
+    One row per run date and property, the known ones and any other that was delivered:
+    features without it, with null, with a value, and with a value that should be a number
+    but cannot be read as one.  A repeated name counts by its last value.
+    """
+    features = good_documents(spark, data_dir).select("run_date", F.explode(
+        F.from_json("body", "features ARRAY<STRING>")["features"]).alias("feature"))
+    delivered = F.map_entries(F.from_json("feature", "properties MAP<STRING, STRING>")["properties"])
+    names = F.transform("delivered", lambda e: e["key"])
+    last = F.filter("delivered", lambda e, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), e["key"]))
+    # An entry without a name stands for the feature itself.
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value")))
+    entries = features.select("run_date", delivered.alias("delivered")).select(
+        "run_date", F.inline(F.concat(itself, F.coalesce(last, F.array().cast("array<struct<key:string,value:string>>")))))
+    numeric = F.col("key").isin(*FLOAT_PROPERTIES, *INT_PROPERTIES, *EPOCH_PROPERTIES)
+    counts = written(entries.groupBy("run_date", F.col("key").alias("property")).agg(
+        F.count("*").alias("n"), F.count("value").alias("n_value"),
+        F.count_if(numeric & F.col("value").isNotNull() & ~F.col("value").rlike(DECIMAL_NUMBER)).alias("n_unreadable")),
+        "property-drift")
+
+    totals = counts.filter("property is null").select("run_date", F.col("n").alias("n_features"))
+    known = totals.select("run_date", F.explode(F.array(*map(F.lit, PROPERTY_NAMES))).alias("property"))
+    found = counts.filter("property is not null")
+    filled = known.join(found, ["run_date", "property"], "full").fillna(0, ["n", "n_value", "n_unreadable"])
+    return filled.join(totals, "run_date").select(
+        "run_date", "property", F.col("property").isin(*PROPERTY_NAMES).alias("known"), (F.col("n_features") - F.col("n")).alias("n_missing"),
+        (F.col("n") - F.col("n_value")).alias("n_null"), "n_value", "n_unreadable")
+
+
 RUN_PARTITION_SQL = """
 SELECT DISTINCT snapshot_id, feed, run_date,
        CASE WHEN feed = 'day' THEN 'daily' ELSE '' END || strftime(run_date, '%Y%m%d') AS partition
