@@ -1,4 +1,4 @@
-"""Repeated passages, near copies and components against brute force on made-up texts."""
+"""Repeated passages and near copies against brute force on made-up texts."""
 
 from __future__ import annotations
 
@@ -7,9 +7,7 @@ import re
 
 import numpy as np
 import xxhash
-from pyspark.sql import functions as F
 
-from tremorlake.llm.components import connected_components
 from tremorlake.llm.near_copies import _PARITY, _compare, codeword_index, group_near_copies, segment_keys
 from tremorlake.llm.repeats import find_repeats
 
@@ -84,9 +82,3 @@ def test_large_buckets_are_connected_without_all_pairs():
     values = np.array([(1 << k) - 1 for k in range(60)], np.uint64)  # a chain, one bit apart
     links = [pair for found in _compare(values, np.zeros(60, int), 4) for pair in zip(*found)]
     assert len(links) == 59
-
-
-def test_components_of_a_long_chain(spark):
-    chain = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
-    got = connected_components(chain.union(spark.createDataFrame([(-5, 100), (7, 7)], "a long, b long"))).collect()
-    assert {r.node: r.component for r in got} == {k: 1 for k in range(1, 61)} | {-5: -5, 100: -5}

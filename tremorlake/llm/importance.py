@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tremorlake.llm.storage import hash_sample, read_documents, running_total, written
+from tremorlake.llm.storage import hash_sample, read_documents, running_total
 from tremorlake.llm.texts import SPACES, Texts, by_chunk, chunks, find_words, mix, span_hashes, utf8, window_hashes
+from tremorlake.sources.storage import written
 from tremorlake.sources.tables import read_table
 
 BUCKETS = 1 << 16

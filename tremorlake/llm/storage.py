@@ -1,11 +1,11 @@
-"""Written intermediate tables and exact order statistics shared by the corpus operators."""
+"""Samples, folds and running totals shared by the corpus operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorlake.config import job_folder
+from tremorlake.sources.storage import written
 from tremorlake.sources.tables import read_table
 
 
@@ -13,17 +13,6 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once to the cluster's shared folder and read back.
-
-    This ends the lineage there: what follows survives lost executors and never
-    computes ``df`` again.
-    """
-    folder = job_folder(df.sparkSession, job)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def hash_sample(df: DataFrame, size: int, column: str = "doc_id") -> DataFrame:
     """About ``size`` rows chosen by a hash of ``column``, the same ones on every run."""
     share = min(1.0, size / max(df.count(), 1))

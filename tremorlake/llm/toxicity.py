@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tremorlake.llm.storage import hash_sample, held_out, read_documents, written
+from tremorlake.llm.storage import hash_sample, held_out, read_documents
+from tremorlake.sources.storage import written
 from tremorlake.sources.tables import read_table
 
 LABELLED_SAMPLE = 20_000  # labelled documents the insult stems and weights are learned from
