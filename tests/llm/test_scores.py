@@ -6,12 +6,15 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tremorlake.llm.importance import resample
-from tremorlake.llm.language_id import identify_languages
+from tremorlake.llm.language_id import identify_languages, trigram_counts
 from tremorlake.llm.licenses import NAMES, scan_licenses
 from tremorlake.llm.quality_rules import judge_quality
+from tremorlake.llm.texts import utf8
 from tremorlake.llm.toxicity import clause_pattern, score_toxicity
 
 WORDS = {"en": "the of and river stone walks under bright morning light house".split(),
@@ -52,6 +55,13 @@ def test_languages_of_unseen_texts(documents):
     assert identify_languages(documents([])).count() == 0
 
 
+def test_trigrams_do_not_depend_on_signs_or_neighbours():
+    texts = ["", "The  river!!", "a", " the river ", None, "!the|river?"]
+    together = trigram_counts(utf8(pa.array(texts)))
+    assert (together == np.concatenate([trigram_counts(utf8(pa.array([t], pa.string()))) for t in texts])).all()
+    assert (together[3] == together[5]).all() and together[1].sum() == 8 and not together[[0, 2, 4]].any()
+
+
 def test_resampling_rejects_what_nobody_labelled_good(spark, documents):
     rng = random.Random(3)
     texts = [_prose(rng) if k % 5 else " | ".join(_prose(rng).upper().split()) + "!!" for k in range(200)]

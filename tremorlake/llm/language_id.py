@@ -30,14 +30,21 @@ _LETTERS = np.where([chr(b).isalpha() and b < 128 or b >= 128 for b in range(256
 
 
 def trigram_counts(texts: Texts) -> np.ndarray:
-    """How often each hashed trigram stands in each text, as one row per text."""
+    """How often each hashed trigram stands in each text, as one row per text.
+
+    However many signs stand between two words, they count as one gap.
+    """
     letters, size = _LETTERS[texts.data], DIMENSIONS
+    kept = np.append(True, (letters[1:] != 32) | (letters[:-1] != 32))[:len(letters)]
+    kept[texts.offsets[:-1][texts.offsets[:-1] < len(letters)]] = True
+    offsets = np.append(0, np.cumsum(kept))[texts.offsets]
+    letters = letters[kept]
     if len(letters) < 3:
         return np.zeros((texts.count, size), np.float32)
     grams = ((letters[:-2] << np.uint32(16)) | (letters[1:-1] << np.uint32(8)) | letters[2:]) * np.uint32(2654435761)
-    at = np.repeat(np.arange(texts.count) * size, np.diff(texts.offsets))[:-2] + (grams >> np.uint32(20))
-    edges = texts.offsets[1:-1]
-    at[np.concatenate([edges - 1, edges - 2])[np.concatenate([edges - 1, edges - 2]) < len(at)]] = texts.count * size
+    at = np.repeat(np.arange(texts.count) * size, np.diff(offsets))[:-2] + (grams >> np.uint32(20))
+    across = np.concatenate([offsets[1:-1] - 1, offsets[1:-1] - 2])  # trigrams that reach into the next text
+    at[across[(across >= 0) & (across < len(at))]] = texts.count * size
     return np.bincount(at, minlength=texts.count * size + 1)[:-1].reshape(texts.count, size).astype(np.float32)
 
 
