@@ -39,7 +39,7 @@ def upsert_by_id(spark: SparkSession, path: str, best: DataFrame, key: str = "id
     """Insert new ids and replace stored rows an incoming row is strictly newer than."""
     stored = _stored(spark, path)
     if stored is None:
-        write_partitions(best, path, (partition,), spread=key)
+        write_partitions(best, path, (partition,))
         return
     # The incoming rows feed several branches below.
     best = best.persist(StorageLevel.MEMORY_AND_DISK)
@@ -67,9 +67,11 @@ def _replace(spark: SparkSession, path: str, stored: DataFrame, best: DataFrame,
             .join(replaced.select(key), key, "left_anti"))
     new_contents = kept.unionByName(winners.select(*stored.columns))
 
-    # At most one row per touched partition.
-    left = new_contents.select(F.col(partition).alias("_p")).distinct()
-    emptied = [r["_p"] for r in touched.join(left, touched["_p"].eqNullSafe(left["_p"]), "left_anti").collect()]
-    write_partitions(new_contents, path, (partition,), spread=key)
+    # Partitions whose stored rows are all replaced elsewhere, counted on the narrow columns:
+    # at most one row for each touched partition.
+    changes = (stored_keys.select("_p", F.lit(1).alias("n")).unionByName(replaced.select("_p", F.lit(-1).alias("n")))
+               .unionByName(winners.select(F.col(partition).alias("_p"), F.lit(1).alias("n"))))
+    emptied = [r["_p"] for r in changes.groupBy("_p").agg(F.sum("n").alias("n")).filter("n = 0").collect()]
+    write_partitions(new_contents, path, (partition,))
     for value in emptied:
         write_partition(spark.createDataFrame([], stored.schema), path, {partition: value})

@@ -129,7 +129,7 @@ def gold_write_partitioned(spark: SparkSession, data_dir: str, path: str | None
     """
     path = path or job_folder(spark, "gold_by_date")
     rows = read_quakes(spark, data_dir).withColumn("date", utc_date_of_epoch_ms("time"))
-    storage.write_partitions(rows, path, ("date",), spread="id")
+    storage.write_partitions(rows, path, ("date",))
     one_day = rows.agg(F.max("date")).first()[0]
     if one_day is not None:
         storage.write_partitions(rows.where(F.col("date") == F.lit(one_day)), path, ("date",))

@@ -16,15 +16,9 @@ from pyspark.sql.types import StructType
 from tremorlake.config import job_folder
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...],
-                     spread: str | None = None) -> None:
-    """Write ``df`` under ``path``, replacing only the partitions it holds rows for.
-
-    With ``spread``, rows are first range-partitioned on the partition columns and
-    that column, so each task writes few partition folders and a hot partition is
-    still split over several tasks.
-    """
-    (_spread_by(df, partition_by, spread).write.mode("overwrite")
+def write_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+    """Write ``df`` under ``path``, replacing only the partitions it holds rows for."""
+    (_rebalanced(df, partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
@@ -36,7 +30,7 @@ def write_partition(df: DataFrame, path: str, values: dict[str, object]) -> None
 
 def write_silver(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("run_date",)) -> None:
     """Silver Parquet; rewriting a run date replaces that partition and no other."""
-    write_partitions(df, path, partition_by, spread="id" if "id" in df.columns else None)
+    write_partitions(df, path, partition_by)
 
 
 def read_silver(spark: SparkSession, path: str, schema: StructType | None = None,
@@ -74,17 +68,14 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _spread_by(df: DataFrame, partition_by: tuple[str, ...], spread: str | None) -> DataFrame:
-    # Range-partition on the partition columns plus a spreading key: a hot date is split
-    # over several tasks, while each task still writes few date folders.
-    if not partition_by or spread is None:
-        return df
-    keys = [*partition_by, spread] if spread and spread in df.columns else list(partition_by)
-    return df.repartitionByRange(*keys)
+def _rebalanced(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    # Each task writes few partition folders.  Adaptive execution joins small partitions and
+    # splits a hot one over several tasks by measured sizes; nothing is computed twice to sample it.
+    return df.hint("rebalance", *map(F.col, partition_by)) if partition_by else df
 
 
 def write_gold(df: DataFrame, table: str, path: str, mode: str,
-               partition_by: tuple[str, ...] = (), spread: str | None = "id",
+               partition_by: tuple[str, ...] = (),
                observation: Observation | None = None, format: str = "parquet",
                options: dict[str, str] | None = None) -> None:
     """Create the gold table if it is absent, then ``overwrite`` or ``append`` its rows.
@@ -95,12 +86,10 @@ def write_gold(df: DataFrame, table: str, path: str, mode: str,
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"gold write mode must be 'overwrite' or 'append', not {mode!r}")
-    spread_rows = _spread_by(df, partition_by, spread)
+    rows = _rebalanced(df, partition_by)
     if observation is not None:
-        # Observed above the exchange, so the sampling pass of the range partitioner
-        # is not counted.
-        spread_rows = spread_rows.observe(observation, F.count(F.lit(1)).alias("n"))
-    writer = spread_rows.write.format(format).options(**options or {}).mode(mode).option("path", path)
+        rows = rows.observe(observation, F.count(F.lit(1)).alias("n"))
+    writer = rows.write.format(format).options(**options or {}).mode(mode).option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if mode == "overwrite":
