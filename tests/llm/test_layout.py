@@ -29,6 +29,17 @@ def test_leaks_are_found_with_new_names_and_numbers(spark, documents):
     assert find_leaks(documents([]), items).count() == 0 and find_leaks(documents(texts), items.limit(0)).count() == 0
 
 
+def test_leaks_full_of_numbers_and_short_ones_are_found(spark, documents):
+    items = ["Add 5 km, 300 m and 20 cm", "Sum 12 kg, 15 kg, 20 kg and 30 kg, then divide the total by the number of boxes",
+             "Take 17 times 23", "1 2 3 4 5 6 7 8 9", "7 8 9 10 11 12 are followed by which number, 13 or 14 or 15"]
+    texts = [f"{_filler(k)}. {item} {_filler(k + 50)}" for k, item in enumerate(items)]
+    texts += [_filler(9), f"{_filler(10)}. Sum 2 kg, 5 kg, 21 kg and 3 kg, then divide the total by the number of boxes",
+              "Add 6 km, 200 m and 30 cm. Take 17 times 24. 9 8 7 6 5 4 3 2 1"]
+    known = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in find_leaks(documents(texts), known).collect()}
+    assert found == {(0, 0): 1.0, (1, 1): 1.0, (2, 2): 1.0, (3, 3): 1.0, (4, 4): 1.0, (6, 1): 1.0}
+
+
 def test_every_source_stays_within_a_block_of_its_share():
     quanta = whole_quanta({"a": 0.5, "b": 0.3, None: 0.15, "c": 0.05})
     period, given = sum(quanta.values()), Counter()

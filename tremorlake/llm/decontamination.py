@@ -1,9 +1,11 @@
 """Find benchmark questions in documents, also when their names and numbers were changed.
 
 Texts are read as templates: numbers, units and names become typed placeholders.  Windows
-of template words are joined by hash between documents and benchmark items.  Where an
-item's windows line up, the words behind its placeholders must map one to one onto the
-document's, as they do when a question is given new parameters throughout.
+of template words are joined by hash between documents and benchmark items; among many
+placeholders a window grows until it holds enough plain words, and the real words are
+joined as well.  Where an item's windows line up, the words behind its placeholders must
+map one to one onto the document's, as they do when a question is given new parameters
+throughout.
 """
 
 from __future__ import annotations
@@ -16,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.llm.storage import read_documents
-from tremorlake.llm.texts import LOWER, Texts, chunks, find_words, span_hashes, utf8, window_hashes
+from tremorlake.llm.texts import LOWER, Texts, Words, chunks, find_words, span_hashes, utf8
 from tremorlake.sources.tables import read_table
 
 WINDOW = 5
 SIMILARITY = 0.8   # of an item's words that must stand in matched windows
 CONSISTENCY = 0.9  # of the placeholder words that must map one to one
-MAX_SLOTS = 2      # placeholders in a window; with more it says too little
+PLAIN = 3          # words of a template window that are no placeholders; with fewer it says too little
 
 UNITS = ("km m cm mm mi ft kg g mg lb oz l ml s min h hour hours minute minutes second seconds day days week weeks month "
          "months year years dollar dollars euro euros cent cents percent mph kmh meter meters metre metres mile miles "
@@ -40,11 +42,41 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(span_hashes(texts.data, texts.offsets[:-1], texts.offsets[1:]))
 
 
-def template_windows(texts: Texts) -> tuple[np.ndarray, ...]:
-    """Document, first word, hash, and the real words behind the placeholders, for every window.
+def _template_spans(plain: np.ndarray, words: Words, item: bool) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of every template window: ``WINDOW`` words or more, ``PLAIN`` of them plain.
 
-    The last result has one row of ``WINDOW`` word hashes per window, zero where the
-    template keeps the word.
+    Windows grow to the right from each word, and to the left where that gives others.  Of
+    an ``item`` only those are taken that are needed to cover it, so that long rows of
+    numbers cost no more than their length.
+    """
+    at = np.arange(len(plain))
+    begin, end = words.first[words.doc], words.first[words.doc + 1]
+    where, count = np.flatnonzero(plain), np.append(0, np.cumsum(plain))
+    ends = np.maximum(at + WINDOW, np.append(where + 1, np.full(PLAIN, len(plain) + 1))[count[:-1] + PLAIN - 1])
+    starts = np.minimum(at + 1 - WINDOW, np.append(np.full(PLAIN, -1), where)[count[1:]])
+    right, left = ends <= end, (starts >= begin) & (at + 1 - starts > WINDOW)
+    if item:
+        right &= (ends - at == WINDOW) | plain | (at == begin)
+        left &= at + 1 == end
+    return np.append(at[right], starts[left]), np.append(ends[right], at[left] + 1)
+
+
+def _verbatim_spans(plain: np.ndarray, words: Words, item: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that are compared by their real words: those with few plain words, and whole short items."""
+    at = np.arange(len(plain))
+    end, count = words.first[words.doc + 1], np.append(0, np.cumsum(plain))
+    starts = [at[at + WINDOW <= end]]
+    starts[0] = starts[0][count[starts[0] + WINDOW] - count[starts[0]] < PLAIN]
+    sizes = range(1, WINDOW)
+    for size in sizes:
+        starts.append(at[(at + size == end) & (at == words.first[words.doc])] if item else at[at + size <= end])
+    return np.concatenate(starts), np.concatenate([x + size for x, size in zip(starts, (WINDOW, *sizes))])
+
+
+def template_windows(texts: Texts, item: bool) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words, and for every window its first word, end and hash; then what stands behind the placeholders.
+
+    The last result has one hash per word, zero where the template keeps the word.
     """
     words = find_words(texts, _GAPS)
     lower = LOWER[texts.data]
@@ -57,13 +89,11 @@ def template_windows(texts: Texts) -> tuple[np.ndarray, ...]:
     units = _unit_hashes()
     kind = np.where(_DIGITS[texts.data[words.starts]], 1, np.where(
         units[np.minimum(np.searchsorted(units, real), len(units) - 1)] == real, 2, np.where(capital & inside, 3, 0)))
-    hashes = window_hashes(np.where(kind > 0, kind.astype(np.uint64), real), WINDOW)
-    count = len(hashes)
-    slots = sum((kind[k:k + count] > 0).astype(int) for k in range(WINDOW)) if count else np.zeros(0, int)
-    at = np.flatnonzero((words.doc[:count] == words.doc[WINDOW - 1:]) & (slots <= MAX_SLOTS)) if count else slots
-    behind = np.where(kind > 0, real, np.uint64(0)).view(np.int64)
-    return (words.doc[at], at - words.first[words.doc[at]], hashes[at].view(np.int64),
-            behind[at[:, None] + np.arange(WINDOW)])
+    template, verbatim = _template_spans(kind == 0, words, item), _verbatim_spans(kind == 0, words, item)
+    hashes = np.append(span_hashes(np.where(kind > 0, kind.astype(np.uint64), real), *template),
+                       span_hashes(real, *verbatim))
+    return (words, np.append(template[0], verbatim[0]), np.append(template[1], verbatim[1]), hashes.view(np.int64),
+            np.where(kind > 0, real, np.uint64(0)).view(np.int64))
 
 
 def _windows(known: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -71,20 +101,24 @@ def _windows(known: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], I
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch["text"]):
-                doc, at, window, behind = template_windows(utf8(batch["text"][rows]))
+                words, starts, ends, window, behind = template_windows(utf8(batch["text"][rows]), known is None)
                 if known is not None:
                     slot = window & (FILTER_BITS - 1)
                     passed = (known[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
-                    doc, at, window, behind = doc[passed], at[passed], window[passed], behind[passed]
+                    starts, ends, window = starts[passed], ends[passed], window[passed]
+                sizes, doc = ends - starts, words.doc[starts]
+                offsets = np.append(0, np.cumsum(sizes))
+                held = behind[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"][rows].take(pa.array(doc)), pa.array(at, pa.int32()), pa.array(window),
-                     pa.FixedSizeListArray.from_arrays(behind.ravel(), WINDOW).cast(pa.list_(pa.int64()))],
-                    names=["id", "at", "window", "behind"])
+                    [batch["id"][rows].take(pa.array(doc)), pa.array(starts - words.first[doc], pa.int32()),
+                     pa.array(sizes, pa.int32()), pa.array(window),
+                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(held, pa.int64()))],
+                    names=["id", "at", "size", "window", "behind"])
 
     return read
 
 
-_ROWS = "id long, at int, window long, behind array<long>"
+_ROWS = "id long, at int, size int, window long, behind array<long>"
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -92,8 +126,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Needs ``doc_id, text`` and ``item_id, text``.  ``similarity`` is the share of the
     item's words in matched windows, ``consistency`` the share of its placeholder words
-    with one counterpart.  Texts that are null or have under ``WINDOW`` words, and rows
-    without an id, match nothing; repeated rows count once; clean documents have no row.
+    with one counterpart.  Items under ``WINDOW`` words, and items with under ``PLAIN`` words
+    besides placeholders, are found where they stand word for word.  Texts without a word
+    and rows without an id match nothing; repeated rows count once; clean documents have
+    no row.
     """
     counted = benchmark.filter(F.col("item_id").isNotNull()).select(F.col("item_id").alias("id"), "text")
     items = counted.mapInArrow(_windows(None), _ROWS).dropDuplicates(["id", "at", "window"])
@@ -106,20 +142,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     found = (documents.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("id"), "text")
              .mapInArrow(_windows(known), _ROWS))
-    sizes = items.groupBy("id").agg((F.max("at") + F.lit(WINDOW)).alias("n_words"))
-    wanted = items.join(sizes, "id").select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "window",
-                                            F.col("behind").alias("item_behind"), "n_words")
+    sizes = items.groupBy("id").agg(F.max(F.col("at") + F.col("size")).alias("n_words"))
+    wanted = items.join(sizes, "id").select(F.col("id").alias("item_id"), F.col("at").alias("item_at"),
+                                            F.col("size").alias("item_size"), "window", F.col("behind").alias("item_behind"), "n_words")
     # One place of an item in a document: all windows the same distance apart.
     places = (found.join(wanted, "window")
               .groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("start"))
-              .agg(F.first("n_words").alias("n_words"), F.collect_set("item_at").alias("matched"),
+              .agg(F.first("n_words").alias("n_words"), F.collect_set(F.struct("item_at", "item_size")).alias("matched"),
                    F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_behind", "behind")))).alias("pairs")))
     pairs = F.filter("pairs", lambda p: p["item_behind"] != 0)
     one_to_one = F.least(F.size(F.array_distinct(F.transform(pairs, lambda p: p["item_behind"]))),
                          F.size(F.array_distinct(F.transform(pairs, lambda p: p["behind"]))))
     checked = places.withColumn("consistency", F.when(F.size(pairs) == 0, 1.0).otherwise(one_to_one / F.size(pairs)))
     covered = F.array_distinct(F.flatten(F.transform(
-        F.flatten(F.collect_set("matched")), lambda at: F.sequence(at, at + F.lit(WINDOW - 1)))))
+        F.flatten(F.collect_set("matched")), lambda w: F.sequence(w["item_at"], w["item_at"] + w["item_size"] - F.lit(1)))))
     return (checked.filter(F.col("consistency") >= CONSISTENCY).groupBy("doc_id", "item_id")
             .agg((F.size(covered) / F.first("n_words")).alias("similarity"), F.max("consistency").alias("consistency"),
                  F.min("start").alias("first_word"))
