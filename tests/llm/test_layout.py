@@ -40,6 +40,19 @@ def test_leaks_full_of_numbers_and_short_ones_are_found(spark, documents):
     assert found == {(0, 0): 1.0, (1, 1): 1.0, (2, 2): 1.0, (3, 3): 1.0, (4, 4): 1.0, (6, 1): 1.0}
 
 
+def test_leaks_are_found_when_new_values_coincide_or_open_a_sentence(spark, documents):
+    items = ["The basket on the table holds 3 apples and 4 pears for the guests",
+             "The first train needs 2 hours and the second train needs 3 hours for the way",
+             "Tom has 3 apples. Tom gives 2 to Ann.", "Lena walks to school with Omar. Lena carries 3 books for him"]
+    texts = [items[0].replace("3", "5").replace("4", "5"), items[1].replace("2 hours", "1 hour"),
+             items[2].replace("Tom", "Ben").replace("3", "7"), items[3].replace("Lena", "Ida"),
+             items[1].replace("3 hours", "3 days")]
+    known = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in
+             find_leaks(documents([f"{_filler(k)}. {t}. {_filler(k + 50)}" for k, t in enumerate(texts)]), known).collect()}
+    assert found == {(0, 0), (1, 1), (2, 2), (3, 3)}
+
+
 def test_every_source_stays_within_a_block_of_its_share():
     quanta = whole_quanta({"a": 0.5, "b": 0.3, None: 0.15, "c": 0.05})
     period, given = sum(quanta.values()), Counter()

@@ -3,9 +3,9 @@
 Texts are read as templates: numbers, units and names become typed placeholders.  Windows
 of template words are joined by hash between documents and benchmark items; among many
 placeholders a window grows until it holds enough plain words, and the real words are
-joined as well.  Where an item's windows line up, the words behind its placeholders must
-map one to one onto the document's, as they do when a question is given new parameters
-throughout.
+joined as well.  Where an item's windows line up, each word behind its placeholders must
+have one counterpart in the document, as it does when a question is given new parameters
+throughout; two words may get the same one.
 """
 
 from __future__ import annotations
@@ -18,17 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.llm.storage import read_documents
-from tremorlake.llm.texts import LOWER, Texts, Words, chunks, find_words, span_hashes, utf8
+from tremorlake.llm.texts import LOWER, Texts, Words, chunks, find_words, mix, span_hashes, utf8
 from tremorlake.sources.tables import read_table
 
 WINDOW = 5
 SIMILARITY = 0.8   # of an item's words that must stand in matched windows
-CONSISTENCY = 0.9  # of the placeholder words that must map one to one
+CONSISTENCY = 0.9  # of the placeholder words that must have one counterpart
 PLAIN = 3          # words of a template window that are no placeholders; with fewer it says too little
 
-UNITS = ("km m cm mm mi ft kg g mg lb oz l ml s min h hour hours minute minutes second seconds day days week weeks month "
-         "months year years dollar dollars euro euros cent cents percent mph kmh meter meters metre metres mile miles "
-         "pound pounds gram grams litre litres liter liters")
+# Each unit's forms, the base form first.
+UNITS = ("km, m meter meters metre metres, cm, mm, mi mile miles, ft, kg, g gram grams, mg, lb pound pounds, oz, "
+         "l litre litres liter liters, ml, s second seconds, min minute minutes, h hour hours, day days, week weeks, "
+         "month months, year years, dollar dollars, euro euros, cent cents, percent, mph, kmh")
 
 FILTER_BITS = 1 << 24  # of the fixed-size filter that documents are tested with before the join
 
@@ -37,9 +38,12 @@ _DIGITS = np.array([48 <= b < 58 for b in range(256)])
 _STOPS = np.array([chr(b) in ".!?:\n" for b in range(256)])
 
 
-def _unit_hashes() -> np.ndarray:
-    texts = utf8(pa.array(UNITS.split()))
-    return np.sort(span_hashes(texts.data, texts.offsets[:-1], texts.offsets[1:]))
+def _unit_hashes() -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all units in order, and those of their base forms."""
+    forms = [(form, unit.split()[0]) for unit in UNITS.split(",") for form in unit.split()]
+    units, bases = (span_hashes(t.data, t.offsets[:-1], t.offsets[1:]) for t in (utf8(pa.array(x)) for x in zip(*forms)))
+    order = np.argsort(units)
+    return units[order], bases[order]
 
 
 def _template_spans(plain: np.ndarray, words: Words, item: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +80,8 @@ def _verbatim_spans(plain: np.ndarray, words: Words, item: bool) -> tuple[np.nda
 def template_windows(texts: Texts, item: bool) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The words, and for every window its first word, end and hash; then what stands behind the placeholders.
 
-    The last result has one hash per word, zero where the template keeps the word.
+    The last result has one hash per word, units in their base form.  For an ``item`` it is
+    zero where no counterpart is asked for.
     """
     words = find_words(texts, _GAPS)
     lower = LOWER[texts.data]
@@ -86,14 +91,25 @@ def template_windows(texts: Texts, item: bool) -> tuple[Words, np.ndarray, np.nd
     before = np.append(0, words.ends[:-1]) if len(words.ends) else words.ends
     inside = (stops[words.starts] == stops[before]) & np.append(False, words.doc[1:] == words.doc[:-1])[:len(words.doc)]
     capital = (texts.data[words.starts] >= 65) & (texts.data[words.starts] < 91)
-    units = _unit_hashes()
-    kind = np.where(_DIGITS[texts.data[words.starts]], 1, np.where(
-        units[np.minimum(np.searchsorted(units, real), len(units) - 1)] == real, 2, np.where(capital & inside, 3, 0)))
-    template, verbatim = _template_spans(kind == 0, words, item), _verbatim_spans(kind == 0, words, item)
-    hashes = np.append(span_hashes(np.where(kind > 0, kind.astype(np.uint64), real), *template),
-                       span_hashes(real, *verbatim))
-    return (words, np.append(template[0], verbatim[0]), np.append(template[1], verbatim[1]), hashes.view(np.int64),
-            np.where(kind > 0, real, np.uint64(0)).view(np.int64))
+    units, bases = _unit_hashes()
+    unit = np.minimum(np.searchsorted(units, real), len(units) - 1)
+    kind = np.where(_DIGITS[texts.data[words.starts]], 1, np.where(units[unit] == real, 2, np.where(capital & inside, 3, 0)))
+    # A sentence's first word may be a name or not, so its windows are read both ways.
+    opening = capital & ~inside & (kind == 0)
+    either = np.where(opening, 3, kind)
+    openings = np.append(0, np.cumsum(opening))
+    starts, ends = _template_spans(either == 0, words, item)
+    opened = openings[ends] > openings[starts]
+    read = [(kind, *_template_spans(kind == 0, words, item)), (either, starts[opened], ends[opened]),
+            (np.zeros_like(kind), *_verbatim_spans(kind == 0, words, item))]
+    hashes = [span_hashes(np.where(k > 0, k.astype(np.uint64), real), *spans) for k, *spans in read]
+    behind = np.where(kind == 2, bases[unit], real)
+    if item:
+        # An opening word needs a counterpart of its own only if the item has it as a name elsewhere.
+        keys = mix(real + mix(words.doc.astype(np.uint64)))
+        behind = np.where((kind > 0) | (opening & np.isin(keys, keys[kind == 3])), behind, np.uint64(0))
+    return (words, np.concatenate([r[1] for r in read]), np.concatenate([r[2] for r in read]),
+            np.concatenate(hashes).view(np.int64), behind.view(np.int64))
 
 
 def _windows(known: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -151,9 +167,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
               .agg(F.first("n_words").alias("n_words"), F.collect_set(F.struct("item_at", "item_size")).alias("matched"),
                    F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_behind", "behind")))).alias("pairs")))
     pairs = F.filter("pairs", lambda p: p["item_behind"] != 0)
-    one_to_one = F.least(F.size(F.array_distinct(F.transform(pairs, lambda p: p["item_behind"]))),
-                         F.size(F.array_distinct(F.transform(pairs, lambda p: p["behind"]))))
-    checked = places.withColumn("consistency", F.when(F.size(pairs) == 0, 1.0).otherwise(one_to_one / F.size(pairs)))
+    values = F.size(F.array_distinct(F.transform(pairs, lambda p: p["item_behind"])))
+    checked = places.withColumn("consistency", F.when(F.size(pairs) == 0, 1.0).otherwise(values / F.size(pairs)))
     covered = F.array_distinct(F.flatten(F.transform(
         F.flatten(F.collect_set("matched")), lambda w: F.sequence(w["item_at"], w["item_at"] + w["item_size"] - F.lit(1)))))
     return (checked.filter(F.col("consistency") >= CONSISTENCY).groupBy("doc_id", "item_id")
