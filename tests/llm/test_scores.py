@@ -44,6 +44,16 @@ def test_quality_counts_and_verdicts(documents):
     assert judge_quality(documents([])).count() == 0
 
 
+def test_small_sources_are_judged_by_documents_of_large_ones(documents):
+    rng = random.Random(7)
+    junk = lambda: " ".join(w + "###" for w in _prose(rng).split())
+    rows = [(k, _prose(rng), "en", "large", 1) for k in range(300)]
+    rows += [(k, junk(), "en", "small", 1) for k in range(300, 350)] + [(350, junk(), "de", "lone", 1)]
+    rows += [(k, _prose(rng), "en", "tidy", 1) for k in range(351, 360)] + [(360, _prose(rng, "de"), "de", "tidy", 1)]
+    kept = {r.doc_id for r in judge_quality(documents(rows)).filter("kept").collect()}
+    assert kept == {*range(300), *range(351, 361)}
+
+
 def test_languages_of_unseen_texts(documents):
     rng = random.Random(2)
     rows = [(k, _prose(rng, lang := "en" if k % 3 else "de"), lang, "s", 1) for k in range(200)]

@@ -111,15 +111,22 @@ def _features() -> list:
             rate("n_echoes")]
 
 
-def _groups(stats: DataFrame) -> DataFrame:
-    """Name the group that judges each language and source: itself, its language, or all."""
+def _groups(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Name the group that judges each language and source, and all groups that its documents describe.
+
+    The judge is the pair itself, its language, or all documents.  The groups of a language
+    and of all documents hold large and small pairs alike.
+    """
     sizes = stats.groupBy("lang", "source").agg(F.count("*").alias("n"))
     by_lang = sizes.groupBy(F.col("lang").alias("_lang")).agg(F.sum("n").alias("n_lang"))
-    own = F.to_json(F.struct("lang", "source", F.lit(1).alias("own")))
-    return (sizes.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")))
-            .select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-                    F.when(F.col("n") >= MIN_GROUP, own)
-                    .when(F.col("n_lang") >= MIN_GROUP, F.to_json(F.struct("lang"))).otherwise("").alias("group")))
+    own, language = F.to_json(F.struct("lang", "source", F.lit(1).alias("own"))), F.to_json(F.struct("lang"))
+    pairs = written(sizes.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang"))).select(
+        F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.array(own, language, F.lit("")).alias("all"),
+        F.when(F.col("n") >= MIN_GROUP, own).when(F.col("n_lang") >= MIN_GROUP, language).otherwise("").alias("group")),
+        "quality-groups")
+    judges = pairs.select("_lang", "_source", "group")
+    described = pairs.select("_lang", "_source", F.explode("all").alias("group"))
+    return judges, described.join(pairs.select("group").distinct(), "group", "left_semi")
 
 
 def _start(stats: DataFrame) -> DataFrame:
@@ -175,13 +182,14 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     stats = written(counted.select("doc_id", "lang", "source", "s.*").select(
         "*", failed.alias("base_failed"), *(x.alias(f"f{k}") for k, x in enumerate(_features()))), "quality-stats")
-    grouped = stats.join(_groups(stats), F.col("lang").eqNullSafe(F.col("_lang"))
-                         & F.col("source").eqNullSafe(F.col("_source"))).drop("_lang", "_source")
-    model = written(_start(grouped), "quality-model")
+    judged, described = (stats.join(groups, F.col("lang").eqNullSafe(F.col("_lang"))
+                                    & F.col("source").eqNullSafe(F.col("_source"))).drop("_lang", "_source")
+                         for groups in _groups(stats))
+    model = written(_start(described), "quality-model")
     for _ in range(STEPS):
-        model = written(_concentrate(grouped, model), "quality-model")
+        model = written(_concentrate(described, model), "quality-model")
     distance = F.sqrt(F.greatest("d2", F.lit(0.0)))
-    return _with_distance(grouped, model).select(
+    return _with_distance(judged, model).select(
         "doc_id", *_COUNTS[:5], "base_failed", (~F.col("base_failed") & (distance <= MAX_DISTANCE)).alias("kept"),
         distance.alias("distance"))
 
