@@ -73,6 +73,15 @@ def test_mixing_places_every_document_and_trims_only_the_large_source(documents)
     assert mix_sources(documents([])).count() == 0
 
 
+def test_pipeline_drops_from_a_large_source_only_for_stated_weights(spark, documents):
+    docs = documents([(k, "x" * 100, "en", "big" if k % 2 else f"s{k % 20}", 100) for k in range(2000)])
+    assert corpus_pipeline.balance_sources(spark, docs, "").count() == 2000
+    weights = {"big": 0.5} | {f"s{k}": 0.05 for k in range(0, 20, 2)}
+    assert corpus_pipeline.balance_sources(spark, docs, "", weights).count() == 2000
+    kept = corpus_pipeline.balance_sources(spark, docs, "", weights | {"big": 0.25})
+    assert kept.filter("source = 'big'").count() == 500 and kept.count() == 1500
+
+
 def test_shards_are_even_gapless_and_keep_copies_together(documents):
     rng = random.Random(5)
     rows = [(k, _filler(k % 900, rng.randint(5, 20)) if k < 1800 else "copy", rng.choice(["en", "de", None]), f"s{k % 7}", 1)

@@ -69,13 +69,13 @@ def fair_period(quanta: dict[str | None, int]) -> list[tuple[str | None, int, in
 
 
 def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None = None,
-                block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                block_bytes: int = BLOCK_BYTES, max_share: float = MAX_SHARE) -> DataFrame:
     """The place of every document in the mix; needs ``doc_id, text, source``.
 
     Read in the order of ``slot`` and ``before``, the documents keep to the weights.
     ``in_mix`` is false for what a source holds beyond its share of the longest mix that
-    every source can feed; without ``weights`` only sources above ``MAX_SHARE`` have such
-    a rest.  Within a source the order is that of a hash of the id.  A null source is a
+    every source can feed; without ``weights`` only sources above ``max_share`` have such
+    a rest, and with 1 none has.  Within a source the order is that of a hash of the id.  A null source is a
     source of its own, null and empty texts count one byte, repeated rows stay repeated.
     Sources missing from given ``weights`` are not in the mix and have no slot.
     """
@@ -85,7 +85,7 @@ def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None =
     ordered = running_total(sized, "_key", [F.xxhash64("doc_id"), F.col("doc_id")], F.col("size"), "before", "mixing")
     ended = ordered.groupBy("source").agg(F.sum("size").alias("size"))
     sizes = {r["source"]: r["size"] for r in ended.toLocalIterator()}
-    weights = {s: w for s, w in (weights or capped_weights(sizes)).items() if w > 0 and s in sizes}
+    weights = {s: w for s, w in (weights or capped_weights(sizes, max_share)).items() if w > 0 and s in sizes}
     if not weights:
         return ordered.select("doc_id", "source", "size", "before", F.lit(None).cast("long").alias("block"),
                               F.lit(None).cast("long").alias("slot"), F.lit(False).alias("in_mix"))
