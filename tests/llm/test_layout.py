@@ -82,6 +82,13 @@ def test_pipeline_drops_from_a_large_source_only_for_stated_weights(spark, docum
     assert kept.filter("source = 'big'").count() == 500 and kept.count() == 1500
 
 
+def test_pipeline_keeps_one_row_of_a_repeated_document(spark, documents):
+    row = lambda k, text: (k, text, "en", "s", 1)
+    docs = documents([row(1, _filler(1))] * 3 + [row(2, _filler(1)), row(3, _filler(3)), row(None, "x"), row(None, "x")])
+    kept = [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == [1, 3, None, None]
+
+
 def test_shards_are_even_gapless_and_keep_copies_together(documents):
     rng = random.Random(5)
     rows = [(k, _filler(k % 900, rng.randint(5, 20)) if k < 1800 else "copy", rng.choice(["en", "de", None]), f"s{k % 7}", 1)
