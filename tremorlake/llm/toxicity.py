@@ -41,65 +41,81 @@ PRIOR_SHARES = {"insult": 0.8, "insult target": 0.9, "insult negated": 0.5, "ins
 PRIOR_STRENGTH = 2.0
 
 STEM_LENGTHS = range(3, 9)
+FOLDS = 5  # of the labelled documents, to choose the limits of insult stems
+# Toxic documents a stem must stand in, and how many of them for each other document with it.
+LIMITS = [(least, purity) for least in (3, 4, 5, 6, 8, 12, 20) for purity in (9, 20, 50)]
 _WORD = re.compile(r"[^\W\d_]+")
 _CLAUSE = re.compile(r"[.!?;:\n]+")
 
 
 def stems(text: str | None) -> set[str]:
-    """The beginnings of a text's words, so that inflected and compound forms meet."""
+    """The beginnings of a text's words, so that inflected and compound forms meet, and whole words ending in ``$``."""
     words = set(_WORD.findall((text or "").lower()))
-    return {word[:size] for word in words for size in STEM_LENGTHS if len(word) >= size}
+    return {word[:size] for word in words for size in STEM_LENGTHS if len(word) >= size} | {word + "$" for word in words}
 
 
 def _stem_counter(wanted: frozenset[str] | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[str] = Counter()
+        found: Counter[tuple[str, int]] = Counter()
         for rows in batches:
-            for text in rows["text"]:
-                found.update(stems(text.as_py()) if wanted is None else stems(text.as_py()) & wanted)
-        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
-                                         names=["stem", "n"])
+            for text, fold in zip(rows["text"].to_pylist(), rows["fold"].to_pylist()):
+                found.update((stem, fold) for stem in (stems(text) if wanted is None else stems(text) & wanted))
+        yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in found], pa.string()), pa.array([f for _, f in found], pa.int32()),
+                                          pa.array(found.values(), pa.int64())], names=["stem", "fold", "n"])
 
     return count
 
 
+def _passed(toxic: int, clean: int) -> int:
+    """The ``LIMITS`` that a stem with these counts keeps to, one bit each."""
+    return sum(1 << k for k, (least, purity) in enumerate(LIMITS) if toxic >= max(least, purity * clean))
+
+
 def learn_insults(labelled: DataFrame) -> list[str]:
-    """Word stems that mark toxic documents.
+    """Word stems and whole words that mark toxic documents.
 
-    Stems common in toxic documents and all but absent from others are taken first; then
-    stems are added one by one that explain most of the toxic documents still without one.
-    ``labelled`` (``text, toxic``) is a sample of bounded size; so are the counts that
-    come back from it.
+    All are taken that are common enough in toxic documents and rare enough in others.
+    The limits are those with the fewest errors when each fold of the documents is judged
+    by the stems of the other folds.  ``labelled`` (``doc_id, text, toxic``) is a sample of
+    bounded size; so are the counts that come back from it.
     """
-    toxic, clean = labelled.filter("toxic = 1"), labelled.filter("toxic = 0")
-    n_toxic = toxic.count()
-    least = max(3, n_toxic // 200)
-    counts = lambda rows, wanted: (rows.select("text").mapInArrow(_stem_counter(wanted), "stem string, n long")
-                                   .groupBy("stem").agg(F.sum("n").alias("n")))
-    in_toxic = {r["stem"]: r["n"] for r in counts(toxic, None).filter(F.col("n") >= least).toLocalIterator()}
-    in_clean = {r["stem"]: r["n"] for r in counts(clean, frozenset(in_toxic)).toLocalIterator()}
-    pure = frozenset(stem for stem, n in in_toxic.items() if n >= 9 * in_clean.get(stem, 0))
-
-    def hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield pd.DataFrame({"stems": [sorted(stems(text) & pure) for text in rows["text"]]})
+    rows = labelled.select("text", "toxic", F.floor(F.crc32(F.col("doc_id").cast("string")) / 3 % FOLDS).cast("int").alias("fold"))
+    per_fold = [F.coalesce(F.sum(F.when(F.col("fold") == k, F.col("n"))), F.lit(0)) for k in range(FOLDS)]
+
+    def counts(toxic: int, wanted: frozenset[str] | None, least: int) -> dict[str, list[int]]:
+        found = rows.filter(F.col("toxic") == toxic).select("text", "fold").mapInArrow(
+            _stem_counter(wanted), "stem string, fold int, n long").groupBy("stem").agg(F.array(*per_fold).alias("n"), F.sum("n").alias("all"))
+        return {r["stem"]: r["n"] for r in found.filter(F.col("all") >= least).toLocalIterator()}
 
-    # The longest stem that still covers the same words stands for its shorter beginnings.
-    longer = Counter()
+    in_toxic = counts(1, None, min(least for least, _ in LIMITS))
+    # The longest stem that covers the same documents stands for its shorter beginnings.
+    longer: Counter[str] = Counter()
     for stem, n in in_toxic.items():
-        longer[stem[:-1]] = max(longer[stem[:-1]], n)
-    chosen = [stem for stem in sorted(pure) if in_toxic[stem] >= max(5, 0.03 * n_toxic, 99 * in_clean.get(stem, 0))
-              and longer[stem] < 0.95 * in_toxic[stem]]
-    left = [set(r["stems"]) for r in toxic.select("text").mapInPandas(hits, "stems array<string>").toLocalIterator()]
-    left = [found for found in left if found.isdisjoint(chosen)]
-    while left:
-        gain = Counter(stem for found in left for stem in found)
-        best = max(gain, key=lambda s: (gain[s] - 5 * in_clean.get(s, 0), len(s), s), default="")
-        if not best or gain[best] - 5 * in_clean.get(best, 0) < least:
-            break
-        chosen.append(best)
-        left = [found for found in left if best not in found]
-    return chosen
+        if not stem.endswith("$"):
+            longer[stem[:-1]] = max(longer[stem[:-1]], sum(n))
+    in_toxic = {stem: n for stem, n in in_toxic.items() if longer[stem] < sum(n)}
+    in_clean = counts(0, frozenset(in_toxic), 1)
+    none = [0] * FOLDS
+    passed = [{stem: bits for stem, n in in_toxic.items()
+               if (bits := _passed(sum(n) - n[k], sum(c := in_clean.get(stem, none)) - c[k]))} for k in range(FOLDS)]
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        errors = [0] * len(LIMITS)
+        for part in batches:
+            for text, toxic, fold in zip(part["text"], part["toxic"], part["fold"]):
+                bits = 0
+                for stem in stems(text):
+                    bits |= passed[fold].get(stem, 0)
+                errors = [n + ((bits >> k & 1) != toxic) for k, n in enumerate(errors)]
+        yield pd.DataFrame({"limit": range(len(LIMITS)), "errors": errors})
+
+    errors: Counter[int] = Counter()
+    for r in rows.mapInPandas(judge, "limit int, errors long").toLocalIterator():
+        errors[r["limit"]] += r["errors"]
+    best = min(range(len(LIMITS)), key=lambda k: (errors[k], k))
+    chosen = {stem for stem, n in in_toxic.items() if _passed(sum(n), sum(in_clean.get(stem, none))) >> best & 1}
+    # A chosen stem finds all words that begin with it.
+    return sorted(stem for stem in chosen if not any(stem[:size] in chosen for size in STEM_LENGTHS if size < len(stem)))
 
 
 def clause_pattern(clause: str, insult: re.Pattern[str]) -> str | None:
@@ -124,8 +140,8 @@ def clause_pattern(clause: str, insult: re.Pattern[str]) -> str | None:
 
 def pattern_reader(insults: list[str]) -> Callable[[str | None], list[str]]:
     """A function that lists the patterns of all clauses of a text."""
-    insult = re.compile("|".join(map(re.escape, insults)) if insults else r"(?!)")
-    seeds = [*insults, *THREATS.split()]
+    insult = re.compile("|".join(re.escape(s.rstrip("$")) + "$" * s.endswith("$") for s in insults) if insults else r"(?!)")
+    seeds = [*(s.rstrip("$") for s in insults), *THREATS.split()]
 
     def read(text: str | None) -> list[str]:
         lowered = (text or "").lower()
