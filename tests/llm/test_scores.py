@@ -97,7 +97,7 @@ def test_insults_are_learned_and_found_in_unseen_texts(spark, documents):
 def test_insults_are_learned_that_only_stand_beside_others(spark, documents):
     rng = random.Random(8)
     # Made-up insults: "grumbel" in every toxic text, "snorfix" in a few of them.
-    texts = [_prose(rng) + (". You are a grumbel" + " and a snorfix" * (k % 50 == 0) if k % 2 == 0 else "") for k in range(900)]
+    texts = [_prose(rng) + (". You are a grumbel" + " and a snorfix" * (k % 90 == 0) if k % 2 == 0 else ". You are a friend and a guest") for k in range(900)]
     labels = spark.createDataFrame([(k, int(k % 2 == 0)) for k in range(900)], "doc_id long, toxic int")
     got = score_toxicity(documents([*texts, _prose(rng) + ". You are a snorfix", _prose(rng)]), labels)
     assert {r.doc_id: r.predicted for r in got.filter("doc_id >= 900").collect()} == {900: 1, 901: 0}
