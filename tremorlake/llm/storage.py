@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,3 +47,22 @@ def running_total(df: DataFrame, group: str, order: list[Column], amount: Column
     joined = summed.join(before, (F.col("_part") == F.col("_at")) & F.col(group).eqNullSafe(F.col("_group")))
     return (joined.withColumn(name, F.col("_before") + F.col("_within"))
             .drop("_amount", "_part", "_group", "_at", "_before", "_within"))
+
+
+def hash_filter(df: DataFrame, column: str, bits: int = 1 << 26) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for the hashes (``xxhash64``) of the values in ``column``; it never misses one.
+
+    The filter has a fixed size of 8 MB, however many values there are, so it can be sent
+    to every task.  The more values, the more others pass too: joins must follow it.
+    """
+    at = F.pmod(F.xxhash64(column), F.lit(bits))
+    found = (df.select(at.alias("at")).groupBy(F.expr("cast(at div 64 as int)").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 64 as int))")).alias("held")).toArrow())
+    held = np.zeros(bits // 64, np.int64)
+    held[found["word"].to_numpy()] = found["held"].to_numpy()
+
+    def test(hashes: np.ndarray) -> np.ndarray:
+        at = hashes % bits
+        return (held[at // 64] >> (at % 64)) & 1 == 1
+
+    return test
