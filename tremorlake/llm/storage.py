@@ -49,13 +49,13 @@ def running_total(df: DataFrame, group: str, order: list[Column], amount: Column
             .drop("_amount", "_part", "_group", "_at", "_before", "_within"))
 
 
-def hash_filter(df: DataFrame, column: str, bits: int = 1 << 26) -> Callable[[np.ndarray], np.ndarray]:
-    """A test for the hashes (``xxhash64``) of the values in ``column``; it never misses one.
+def hash_filter(df: DataFrame, hashes: Column, bits: int = 1 << 26) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for the 64-bit ``hashes`` of a table; it never misses one of them.
 
     The filter has a fixed size of 8 MB, however many values there are, so it can be sent
     to every task.  The more values, the more others pass too: joins must follow it.
     """
-    at = F.pmod(F.xxhash64(column), F.lit(bits))
+    at = F.pmod(hashes, F.lit(bits))
     found = (df.select(at.alias("at")).groupBy(F.expr("cast(at div 64 as int)").alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 64 as int))")).alias("held")).toArrow())
     held = np.zeros(bits // 64, np.int64)

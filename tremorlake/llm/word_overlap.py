@@ -112,7 +112,7 @@ def sketch_documents(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFr
 
 def _full_sets(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """The full shingle set ``items`` of each of the ``nodes``, read from one document that has it."""
-    wanted = hash_filter(nodes, "doc_id")
+    wanted = hash_filter(nodes, F.xxhash64("doc_id"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
