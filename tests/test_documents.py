@@ -173,3 +173,15 @@ def test_property_drift_of_odd_features(spark, tmp_path):
         f"{tmp_path}/feed_snapshots.parquet")
     landings = [{"run_date": day, "http_status": 200, "body": body} for body in bodies if body != bodies[2]]
     assert rows_of(d.property_drift(spark, str(tmp_path))) == _drift(landings)
+
+
+def test_features_that_are_no_objects_keep_their_rows(spark, tmp_path):
+    # Made-up documents: features of every JSON type, and numbers spelled in their own way.
+    bodies = ['{"features": [{"id": "a", "properties": {"mag": 2.310, "time": 5}}, 5, null, "x", [1], {"id": 7.0, "properties": 3}]}',
+              '{"features": {"id": "b"}}', '{"features": []}']
+    (spark.createDataFrame([(k, 200, body) for k, body in enumerate(bodies)], "snapshot_id bigint, http_status int, body string")
+     .write.parquet(str(tmp_path / "feed_snapshots.parquet")))
+    exploded = d.explode_features(spark, str(tmp_path))
+    lifted = d.project_properties(spark, str(tmp_path))
+    assert rows_of(lifted.select("snapshot_id", "pos")) == rows_of(exploded.select("snapshot_id", "pos")) == [(0, k) for k in range(6)]
+    assert rows_of(lifted.where("id is not null").select("pos", "id", "mag", "time")) == [(0, "a", "2.310", 5), (5, "7.0", None, None)]

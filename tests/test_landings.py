@@ -38,6 +38,12 @@ BODIES = [
     (15, 200, '{"features": [{"id": "d", "geometry": null, "properties": null}]}', None, 1),
     (17, 200, '{"a": 1} junk', "malformed_json", None),
     (18, 200, '{"a": 1}, {"b": 2}', "malformed_json", None),
+    (19, 200, '{"a": 1}]', "malformed_json", None),
+    (20, 200, '{"a": 1}],[{}', "malformed_json", None),
+    (21, 200, "{'a': 1}", "malformed_json", None),
+    (22, 200, '{"mag": NaN}', "malformed_json", None),
+    (23, 200, '{"a": 1}}', "malformed_json", None),
+    (24, 200, ' \n{"a": [1, {"b": "]"}]}\n', None, 0),
     (16, 200, '{"features":\n[{"id": "e", "properties": {"place": "x\\ny"}}]}', None, 1),
 ]
 
@@ -66,6 +72,16 @@ def test_copies_of_a_landing_count_once(spark):
     assert distinct_landings(copies).count() == len(BODIES)
 
 
+def test_copies_in_files_count_once_and_bodies_are_not_sorted(spark, tmp_path):
+    _landings(spark).unionByName(_landings(spark).where("snapshot_id in (1, 14)")).write.parquet(str(tmp_path / "landings"))
+    stored = spark.read.parquet(str(tmp_path / "landings"))
+    distinct = distinct_landings(stored.where("snapshot_id < 20"))
+    assert sorted(r.snapshot_id for r in distinct.collect()) == list(range(1, 20))
+    assert distinct.columns == stored.columns
+    sorts = [line for line in distinct._jdf.queryExecution().toString().splitlines() if "Sort" in line]
+    assert not any("body" in line for line in sorts)
+
+
 def test_latest_landing_per_key(spark):
     rows = [
         (1, 1, "day", DAY, dt.datetime(2024, 2, 1, 1), "u", 200, "{}"),

@@ -3,12 +3,13 @@
 A landing is one row of ``feed_snapshots``: a fetched document with its status and raw
 body.  Bodies are large (a month document reaches hundreds of KB), so every step here
 avoids moving them more than once: duplicates are found on the narrow id column, the
-choice of the latest landing is an aggregate over narrow keys, and a body is parsed
-exactly once.
+choice of the latest landing is an aggregate over narrow keys, and a body is read twice:
+once for its content, and once to test that it is valid JSON.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +22,16 @@ REJECT_REASONS = ("http_status", "empty_body", "malformed_json", "not_object")
 def distinct_landings(snapshots: DataFrame) -> DataFrame:
     """One row per ``snapshot_id``: rows equal in ``snapshot_id`` are copies.
 
-    The one shuffle also deals the bodies out evenly for parsing.
+    Of rows read from files, the first place of each repeated id is found on narrow columns,
+    so bodies are never sorted.  Their one shuffle deals them out evenly for parsing.
     """
-    return snapshots.dropDuplicates(["snapshot_id"])
+    try:
+        rows = snapshots.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:  # rows that come from no file, such as a stream's batch
+        return snapshots.dropDuplicates(["snapshot_id"])
+    repeated = rows.groupBy("snapshot_id").agg(F.min("_place").alias("_first"), F.count("*").alias("_n")).filter("_n > 1")
+    placed = rows.repartition("snapshot_id").join(repeated.drop("_n"), "snapshot_id", "left")
+    return placed.filter("_first is null or _first = _place").select(*snapshots.columns)
 
 
 def latest_landings(snapshots: DataFrame,
@@ -63,9 +71,13 @@ def parse_landings(landings: DataFrame) -> DataFrame:
     with_doc = landings.withColumn("_doc", F.when(parseable, F.from_json(body, DOCUMENT_DDL)))
     doc = F.col("_doc")
     clean_parse = doc.isNotNull() & doc["_corrupt_record"].isNull()
-    # Read as the only element of an array: text after the document, or a second one, shows.
-    one_value = F.coalesce(F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "ARRAY<STRING>")) == 1, F.lit(False))
-    is_object = clean_parse | (parseable & F.json_object_keys(body).isNotNull())
+    # The body must be one JSON value: placed before its own hash in an array, it may add no
+    # value of its own and not end the array.
+    own = F.xxhash64(body).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(","), own, F.lit("]")), "ARRAY<STRING>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    one_value = F.coalesce((F.size(listed) == 2) & (listed[1] == own), F.lit(False))
+    is_object = body.rlike(r"^[ \t\r\n]*\{")
     reason = (
         F.when(~ok_status, F.lit("http_status"))
         .when(_blank(body), F.lit("empty_body"))

@@ -97,7 +97,8 @@ def write_landing_outcomes(parsed: DataFrame, folder: str) -> None:
         F.when(~F.col("accepted"), F.col("body")).alias("body"), "features",
         F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
     )
-    outcomes.write.mode("overwrite").partitionBy("outcome").parquet(folder)
+    # All outcomes are replaced, also where a rerun leaves no rejected landing.
+    outcomes.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(folder)
 
 
 def quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -126,16 +127,20 @@ def explode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 26 properties of every feature as columns, unparsed (times as epoch ms).
 
-    The documents are written as lines and read by the JSON source, which keeps every
-    number as it is spelled; parsing a column would turn 2.310 into 2.31.
+    Documents, and then their features, are written as lines and read by the JSON source,
+    which keeps every number as it is spelled; parsing a column would turn 2.310 into 2.31.
+    A feature that is not an object gives a row without values.
     """
     folder = job_folder(spark, "properties")
     good_documents(spark, data_dir).select(F.concat(
         F.lit('{"snapshot_id":'), F.col("snapshot_id").cast("string"), F.lit(',"document":'),
-        bronze.one_line(F.col("body")), F.lit("}"))).write.text(folder)
-    lines = spark.read.schema(f"snapshot_id BIGINT, document STRUCT<features: ARRAY<{FEATURE_STRUCT}>>").json(folder)
-    exploded = explode(lines.select("snapshot_id", "document.features")).withColumn("pos", F.col("pos").cast("int"))
-    return feat.property_text(exploded)
+        bronze.one_line(F.col("body")), F.lit("}"))).write.text(f"{folder}/documents")
+    lines = spark.read.schema("snapshot_id BIGINT, document STRUCT<features: ARRAY<STRING>>").json(f"{folder}/documents")
+    exploded = explode(lines.select("snapshot_id", "document.features"))
+    feature = F.when(F.col("feature").startswith("{"), F.col("feature")).otherwise("null")
+    exploded.select(F.concat(F.lit('{"snapshot_id":'), F.col("snapshot_id").cast("string"), F.lit(',"pos":'), F.col("pos").cast("string"),
+                             F.lit(',"feature":'), feature, F.lit("}"))).write.text(f"{folder}/features")
+    return feat.property_text(spark.read.schema(f"snapshot_id BIGINT, pos INT, feature {FEATURE_STRUCT}").json(f"{folder}/features"))
 
 
 def _props(names):

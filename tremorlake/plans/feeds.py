@@ -73,7 +73,7 @@ def missed_daily_fetches(spark: SparkSession, data_dir: str, first=None, last=No
     snapshots = read_snapshots(spark, data_dir)
     span = snapshots.agg(F.min("run_date"), F.max("run_date")).first()
     first, last = (F.lit(to_date(given) or found).cast("date") for given, found in zip((first, last), span))
-    start = F.greatest(first, F.to_date("added_at"))
+    start = F.greatest(first, F.date_from_unix_date(F.floor(F.unix_seconds("added_at") / 86400).cast("int")))
     due = (read_sources(spark, data_dir).where(F.col("active") & (start <= last))
            .select("source_id", strip_space("day_url").alias("url"), F.explode(F.sequence(start, last)).alias("run_date")))
     tried = (parse_landings(distinct_landings(snapshots.where(F.col("feed") == "day")))
