@@ -28,8 +28,8 @@ MAX_WORDS = 4
 MIN_COUNT = 30
 CONTAINED_PERCENT = 80
 TOP = 2000
-SHARDS = 8
-CHUNK_BYTES = 1 << 21
+SHARDS = 4              # the fewer, the closer their support comes to the corpus's
+CHUNK_BYTES = 1 << 20
 
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _SEPARATORS = _BREAKS | np.isin(np.arange(256), list(b" \t"))

@@ -52,17 +52,24 @@ def running_total(df: DataFrame, group: str, order: list[Column], amount: Column
 def hash_filter(df: DataFrame, hashes: Column, bits: int = 1 << 26) -> Callable[[np.ndarray], np.ndarray]:
     """A test for the 64-bit ``hashes`` of a table; it never misses one of them.
 
-    The filter has a fixed size of 8 MB, however many values there are, so it can be sent
-    to every task.  The more values, the more others pass too: joins must follow it.
+    The filter marks three bits for each hash and has a fixed size of 8 MB, however many
+    there are, so it can be sent to every task.  The more hashes, the more others pass too:
+    of a million, one in 12,000.  Joins must follow it.
     """
-    at = F.pmod(hashes, F.lit(bits))
-    found = (df.select(at.alias("at")).groupBy(F.expr("cast(at div 64 as int)").alias("word"))
+    places = [F.pmod(F.shiftright(hashes, shift), F.lit(bits)) for shift in _SHIFTS]
+    found = (df.select(F.explode(F.array(*places)).alias("at")).groupBy(F.expr("cast(at div 64 as int)").alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 64 as int))")).alias("held")).toArrow())
     held = np.zeros(bits // 64, np.int64)
     held[found["word"].to_numpy()] = found["held"].to_numpy()
 
     def test(hashes: np.ndarray) -> np.ndarray:
-        at = hashes % bits
-        return (held[at // 64] >> (at % 64)) & 1 == 1
+        passed = np.ones(len(hashes), bool)
+        for shift in _SHIFTS:
+            at = (hashes >> shift) % bits
+            passed &= (held[at // 64] >> (at % 64)) & 1 == 1
+        return passed
 
     return test
+
+
+_SHIFTS = (0, 17, 36)
