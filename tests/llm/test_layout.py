@@ -29,6 +29,18 @@ def test_leaks_are_found_with_new_names_and_numbers(spark, documents):
     assert find_leaks(documents([]), items).count() == 0 and find_leaks(documents(texts), items.limit(0)).count() == 0
 
 
+def test_placeholders_must_agree_over_a_whole_question(spark, documents):
+    changed = QUESTION.replace("12", "30").replace("Maria", "Ahmed").replace("kg", "pounds")
+    first, second = QUESTION[:46], QUESTION[46:]
+    texts = [QUESTION.replace("and later Maria", "and much later Ahmed"),     # not one person any more
+             changed.replace("and later", "and much later"),                  # new values and one more word
+             changed.replace("and later", "and"),                             # new values and one word less
+             f"{second} {_filler(6, 30)} {first}"]                            # both halves, far apart and swapped
+    found = find_leaks(documents([f"{_filler(k)}. {t}. {_filler(k + 50)}" for k, t in enumerate(texts)]),
+                       spark.createDataFrame([(1, QUESTION)], "item_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {1, 2}
+
+
 def test_leaks_full_of_numbers_and_short_ones_are_found(spark, documents):
     items = ["Add 5 km, 300 m and 20 cm", "Sum 12 kg, 15 kg, 20 kg and 30 kg, then divide the total by the number of boxes",
              "Take 17 times 23", "1 2 3 4 5 6 7 8 9", "7 8 9 10 11 12 are followed by which number, 13 or 14 or 15"]
@@ -65,11 +77,12 @@ def test_every_source_stays_within_a_block_of_its_share():
 
 def test_mixing_places_every_document_and_trims_only_the_large_source(documents):
     rows = [(k, "x" * 100, "en", "big" if k % 2 else f"s{k % 20}", 100) for k in range(2000)] + [(None, None, None, None, None)]
-    got = mix_sources(documents(rows), block_bytes=500).collect()
+    got = mix_sources(documents(rows), block_bytes=500, max_share=0.25).collect()
     assert len(got) == len(rows) and all(r.slot is not None for r in got)
     assert {r.source for r in got if not r.in_mix} == {"big"}
     kept = Counter(r.source for r in got if r.in_mix)
     assert abs(kept["big"] / sum(kept.values()) - 0.25) < 0.01
+    assert mix_sources(documents(rows), block_bytes=500).filter("not in_mix").count() == 0
     assert mix_sources(documents([])).count() == 0
 
 
@@ -109,6 +122,14 @@ def test_shards_are_even_gapless_and_keep_copies_together(documents):
     assert shard_documents(documents([])).count() == 0
 
 
+def test_pipeline_gives_every_row_a_slot_of_its_own(spark, documents):
+    rows = [(None if k < 5 else k % 50, _filler(k), "en", "s", 1) for k in range(100)]
+    docs = documents(rows).selectExpr("*", "'old' as shard", "0 as slot", "doc_id as size")
+    got = corpus_pipeline.place_in_shards(spark, docs, "").collect()
+    assert len(got) == len({(r.shard, r.slot) for r in got}) == 100
+    assert sorted(r.text for r in got) == sorted(r[1] for r in rows) and all(r["size"] == r.doc_id for r in got)
+
+
 def test_pipeline_keeps_clean_documents_once(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     got = corpus_pipeline.run(spark, sf0001)

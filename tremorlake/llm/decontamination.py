@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.llm.storage import read_documents
@@ -23,6 +23,7 @@ from tremorlake.sources.tables import read_table
 
 WINDOW = 5
 SIMILARITY = 0.8   # of an item's words that must stand in matched windows
+MAX_SHIFT = 3           # words by which the parts of one question may have moved
 CONSISTENCY = 0.9  # of the placeholder words that must have one counterpart
 PLAIN = 3          # words of a template window that are no placeholders; with fewer it says too little
 
@@ -166,15 +167,24 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
               .groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("start"))
               .agg(F.first("n_words").alias("n_words"), F.collect_set(F.struct("item_at", "item_size")).alias("matched"),
                    F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_behind", "behind")))).alias("pairs")))
+    # A word put in or left out moves the rest of a question: places a few words apart also
+    # count as one, whose placeholders must agree throughout.
+    nearby = Window.partitionBy("doc_id", "item_id").orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(nearby) > MAX_SHIFT, F.lit(True))
+    chained = places.withColumn("apart", apart).withColumn("chain", F.sum(F.col("apart").cast("int")).over(nearby))
+    chains = chained.groupBy("doc_id", "item_id", "chain").agg(
+        F.min("start").alias("start"), F.first("n_words").alias("n_words"), F.array_distinct(F.flatten(F.collect_list("matched"))).alias("matched"),
+        F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"), F.count("*").alias("n")).filter("n > 1")
+
     pairs = F.filter("pairs", lambda p: p["item_behind"] != 0)
     values = F.size(F.array_distinct(F.transform(pairs, lambda p: p["item_behind"])))
-    checked = places.withColumn("consistency", F.when(F.size(pairs) == 0, 1.0).otherwise(values / F.size(pairs)))
     covered = F.array_distinct(F.flatten(F.transform(
-        F.flatten(F.collect_set("matched")), lambda w: F.sequence(w["item_at"], w["item_at"] + w["item_size"] - F.lit(1)))))
-    return (checked.filter(F.col("consistency") >= CONSISTENCY).groupBy("doc_id", "item_id")
-            .agg((F.size(covered) / F.first("n_words")).alias("similarity"), F.max("consistency").alias("consistency"),
-                 F.min("start").alias("first_word"))
-            .filter(F.col("similarity") >= SIMILARITY))
+        "matched", lambda w: F.sequence(w["item_at"], w["item_at"] + w["item_size"] - F.lit(1)))))
+    judged = places.unionByName(chains.select(places.columns)).select(
+        "doc_id", "item_id", "start", (F.size(covered) / F.col("n_words")).alias("similarity"),
+        F.when(F.size(pairs) == 0, 1.0).otherwise(values / F.size(pairs)).alias("consistency"))
+    return (judged.filter((F.col("consistency") >= CONSISTENCY) & (F.col("similarity") >= SIMILARITY)).groupBy("doc_id", "item_id")
+            .agg(F.max("similarity").alias("similarity"), F.max("consistency").alias("consistency"), F.min("start").alias("first_word")))
 
 
 def leaked_questions(spark: SparkSession, data_dir: str) -> DataFrame:

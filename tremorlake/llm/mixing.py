@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from tremorlake.llm.storage import read_documents, running_total
 
 BLOCK_BYTES = 256 << 10
-MAX_SHARE = 0.25  # of the mix that one source may have unless weights are given
-QUANTA = 10_000   # slots of a period; more when there are many sources
+QUANTA = 10_000  # slots of a period; more when there are many sources
 
 
-def capped_weights(sizes: dict[str | None, int], cap: float = MAX_SHARE) -> dict[str | None, float]:
+def capped_weights(sizes: dict[str | None, int], cap: float = 1.0) -> dict[str | None, float]:
     """Each source's natural share, with what large sources hold beyond ``cap`` taken off."""
     cap = max(cap, min(1.0, 2 / max(len(sizes), 1)))
     free, left, weights = dict(sizes), 1.0, {}
@@ -69,14 +68,14 @@ def fair_period(quanta: dict[str | None, int]) -> list[tuple[str | None, int, in
 
 
 def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None = None,
-                block_bytes: int = BLOCK_BYTES, max_share: float = MAX_SHARE) -> DataFrame:
+                block_bytes: int = BLOCK_BYTES, max_share: float = 1.0) -> DataFrame:
     """The place of every document in the mix; needs ``doc_id, text, source``.
 
     Read in the order of ``slot`` and ``before``, the documents keep to the weights.
     ``in_mix`` is false for what a source holds beyond its share of the longest mix that
-    every source can feed; without ``weights`` only sources above ``max_share`` have such
-    a rest, and with 1 none has.  Within a source the order is that of a hash of the id.  A null source is a
-    source of its own, null and empty texts count one byte, repeated rows stay repeated.
+    every source can feed.  Without ``weights`` each source keeps its natural share and none
+    has such a rest, unless a lower ``max_share`` is asked for.  Within a source the order is
+    that of a hash of the id.  A null source is a source of its own, null and empty texts count one byte, repeated rows stay repeated.
     Sources missing from given ``weights`` are not in the mix and have no slot.
     """
     spark = documents.sparkSession
