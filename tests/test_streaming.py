@@ -12,7 +12,7 @@ from oracle import normal, rows_of
 from tremorlake.config import job_folder
 from tremorlake.operators.revisions import latest_revision
 from tremorlake.plans import questions
-from tremorlake.streaming import events, feeds
+from tremorlake.streaming import compaction, events, feeds
 
 
 def test_counts_equal_the_batch_counts(spark, sf001):
@@ -150,3 +150,36 @@ def test_folded_revisions_read_the_same(spark, sf001):
     before = rows_of(events.stream_latest_revision(spark, sf001, root))
     events.compact_latest(spark, root)
     assert rows_of(events.read_latest(spark, root)) == before
+
+
+def test_compaction_changes_no_row(spark, sf0001):
+    root = job_folder(spark, "compaction_test")
+    report = compaction.compact_streams(spark, sf0001, root)
+    want = {"load_incremental": feeds.load_incremental(spark, sf0001), "stream_latest_revision": events.stream_latest_revision(spark, sf0001),
+            "stream_count_by_day_area": events.stream_count_by_day_area(spark, sf0001), "stream_strong_events": events.stream_strong_events(spark, sf0001)}
+    assert {r.result: r.n_rows for r in report.collect()} == {name: df.count() for name, df in want.items()}
+    assert all(r.files_after < r.files_before for r in report.collect())
+    for name, (run, read, fold, _) in compaction.STORED_RESULTS.items():
+        own, stamps = f"{root}/{name}", ["insert_date"] if name == "load_incremental" else []
+        rows = rows_of(want[name].drop(*stamps))
+        assert rows_of(read(spark, own).drop(*stamps)) == rows
+        fold(spark, own)  # again, without new deliveries
+        assert rows_of(read(spark, own).drop(*stamps)) == rows
+        folder = f"{root}/{'landings' if name == 'load_incremental' else 'deliveries'}"
+        # The stream goes on: some of its deliveries come once more.
+        spark.read.parquet(folder).limit(20).write.mode("append").parquet(folder)
+        run(spark, folder, own)
+        again = rows_of(read(spark, own).drop(*stamps))
+        if name == "stream_count_by_day_area":
+            assert sum(r[2] for r in again) > sum(r[2] for r in rows) and len(again) == len(rows)
+        else:
+            assert again == rows
+
+
+def test_an_unfinished_compaction_is_ignored(spark, sf0001):
+    root = job_folder(spark, "unfinished_compaction")
+    before = rows_of(events.stream_count_by_day_area(spark, sf0001, root))
+    events.read_counts(spark, root).limit(1).write.parquet(f"{root}/counts_base/upto=1")
+    assert rows_of(events.read_counts(spark, root)) == before
+    events.compact_counts(spark, root)
+    assert rows_of(events.read_counts(spark, root)) == before

@@ -13,11 +13,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tremorlake.plans import documents, feeds, loads, questions, relations, storage, transforms
+from tremorlake.plans import catalogue, changes, documents, feeds, loads, questions, relations, spans, storage, transforms
 from tremorlake.session import build_session
-from tremorlake.streaming import events, feeds as stream_feeds
+from tremorlake.streaming import compaction, events, feeds as stream_feeds
 
-_MODULES = (questions, relations, transforms, documents, feeds, storage, loads, events, stream_feeds)
+_MODULES = (questions, relations, transforms, documents, feeds, storage, loads, catalogue, changes, spans,
+            events, stream_feeds, compaction)
 
 
 def jobs() -> dict:

@@ -26,23 +26,23 @@ from pyspark.sql import functions as F
 from tremorlake.config import DEFAULT_THRESHOLD, job_folder
 from tremorlake.operators.aggregates import quake_events
 from tremorlake.operators.revisions import latest_revision
-from tremorlake.sources.storage import write_partition
 from tremorlake.sources.tables import QUAKE_FEATURES
 from tremorlake.streaming.sinks import (
     EPOCH,
-    base_snapshot,
-    compact_log,
+    MAX_FILES_PER_TRIGGER,
+    compact,
     epoch_writer,
     landing_stream,
+    latest_by_key,
     read_current,
-    read_epochs,
+    read_log,
     run_available,
 )
 
 
-def _delivery_stream(spark: SparkSession, folder: str, file_glob: str | None) -> DataFrame:
+def _delivery_stream(spark: SparkSession, folder: str, file_glob: str | None, files_per_batch: int) -> DataFrame:
     schema = spark.read.parquet(f"{folder}/{file_glob}" if file_glob else folder).schema
-    return landing_stream(spark, folder, schema, file_glob)
+    return landing_stream(spark, folder, schema, file_glob, files_per_batch)
 
 
 def _table_glob() -> str:
@@ -51,8 +51,9 @@ def _table_glob() -> str:
 
 # --- running counts -------------------------------------------------------------
 
-def run_counts(spark: SparkSession, folder: str, root: str, file_glob: str | None = None) -> None:
-    counts = (quake_events(_delivery_stream(spark, folder, file_glob))
+def run_counts(spark: SparkSession, folder: str, root: str, file_glob: str | None = None,
+               files_per_batch: int = MAX_FILES_PER_TRIGGER) -> None:
+    counts = (quake_events(_delivery_stream(spark, folder, file_glob, files_per_batch))
               .groupBy("date", "area").agg(F.count(F.lit(1)).alias("n")))
     run_available(counts, epoch_writer(f"{root}/counts"), f"{root}/checkpoint", "update")
 
@@ -64,7 +65,7 @@ def read_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def compact_counts(spark: SparkSession, root: str) -> int | None:
     """Fold the counts log into a snapshot, so later reads skip the folded epochs."""
-    return compact_log(spark, f"{root}/counts", ["date", "area"], f"{root}/counts_base")
+    return compact(spark, f"{root}/counts", f"{root}/counts_base", lambda rows: latest_by_key(rows, ["date", "area"]))
 
 
 def stream_count_by_day_area(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -86,25 +87,19 @@ def latest_writer(root: str):
     return write
 
 
-def run_latest(spark: SparkSession, folder: str, root: str, file_glob: str | None = None) -> None:
-    run_available(_delivery_stream(spark, folder, file_glob), latest_writer(root), f"{root}/checkpoint")
+def run_latest(spark: SparkSession, folder: str, root: str, file_glob: str | None = None,
+               files_per_batch: int = MAX_FILES_PER_TRIGGER) -> None:
+    run_available(_delivery_stream(spark, folder, file_glob, files_per_batch), latest_writer(root), f"{root}/checkpoint")
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame:
     """One row per event over all deltas, or over the folded base and the deltas after it."""
-    deltas = read_epochs(spark, f"{root}/latest")
-    base, upto = base_snapshot(spark, f"{root}/latest_base")
-    if base is not None:
-        deltas = deltas.where(F.col(EPOCH) > F.lit(upto)).drop(EPOCH).unionByName(base)
-    return latest_revision(deltas.drop(EPOCH))
+    return latest_revision(read_log(spark, f"{root}/latest", f"{root}/latest_base").drop(EPOCH))
 
 
 def compact_latest(spark: SparkSession, root: str) -> int | None:
     """Fold the deltas written so far into a base that later reads start from."""
-    last = read_epochs(spark, f"{root}/latest").agg(F.max(EPOCH)).first()[0]
-    if last is not None:
-        write_partition(read_latest(spark, root), f"{root}/latest_base", {"upto": last})
-    return last
+    return compact(spark, f"{root}/latest", f"{root}/latest_base", lambda rows: latest_revision(rows.drop(EPOCH)))
 
 
 def stream_latest_revision(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -133,7 +128,7 @@ def alert_writer(root: str):
         spark = batch.sparkSession
         strong = batch.where(F.col("first_alert_at").isNotNull()).select("id", "first_alert_at")
         try:
-            earlier = spark.read.parquet(f"{root}/alerts")
+            earlier = read_log(spark, f"{root}/alerts", f"{root}/alerts_base")
         except AnalysisException:  # no alert written yet
             earlier = None
         if earlier is not None:
@@ -143,8 +138,8 @@ def alert_writer(root: str):
 
 
 def run_alerts(spark: SparkSession, folder: str, root: str, threshold: float = DEFAULT_THRESHOLD,
-               file_glob: str | None = None) -> None:
-    deliveries = _delivery_stream(spark, folder, file_glob)
+               file_glob: str | None = None, files_per_batch: int = MAX_FILES_PER_TRIGGER) -> None:
+    deliveries = _delivery_stream(spark, folder, file_glob, files_per_batch)
     strong = F.col("mag") > F.lit(float(threshold))
     per_id = deliveries.groupBy("id").agg(
         F.min(F.when(strong, F.col("received_at"))).alias("first_alert_at"),
@@ -154,11 +149,17 @@ def run_alerts(spark: SparkSession, folder: str, root: str, threshold: float = D
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
     """One row per alerted id: its earliest strong arrival and largest magnitude so far."""
-    alerted = spark.read.parquet(f"{root}/alerts").select("id").distinct()
+    alerted = read_log(spark, f"{root}/alerts", f"{root}/alerts_base").select("id").distinct()
     current = read_current(spark, f"{root}/aggregates", ["id"], f"{root}/aggregates_base")
     return current.join(alerted, "id", "left_semi").select("id", "first_alert_at", "max_mag")
 
 
+def compact_alerts(spark: SparkSession, root: str) -> int | None:
+    """Fold the alert log and the values behind it."""
+    compact(spark, f"{root}/aggregates", f"{root}/aggregates_base", lambda rows: latest_by_key(rows, ["id"]))
+    return compact(spark, f"{root}/alerts", f"{root}/alerts_base")
+
+
 def stream_strong_events(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD,
                          root: str | None = None) -> DataFrame:
     """One alert per event the first time a delivery shows it above ``threshold``."""

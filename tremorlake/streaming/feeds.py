@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tremorlake.config import job_folder
 from tremorlake.operators import features as feat
-from tremorlake.operators.landings import distinct_landings, explode_features, parse_landings
+from tremorlake.operators.landings import explode_features, parse_landings
 from tremorlake.sources.tables import FEED_SNAPSHOTS
-from tremorlake.streaming.sinks import EPOCH, landing_stream, run_available
+from tremorlake.streaming.sinks import EPOCH, MAX_FILES_PER_TRIGGER, compact, landing_stream, read_log, run_available
 
 LOADED = "snapshot_id BIGINT, epoch INT"
 
@@ -39,9 +39,9 @@ def new_landings(batch: DataFrame, ledger: str, epoch_id: int) -> DataFrame:
     try:
         loaded = batch.sparkSession.read.schema(LOADED).parquet(ledger)
     except AnalysisException:  # nothing loaded yet
-        return distinct_landings(batch)
+        return batch.dropDuplicates(["snapshot_id"])
     earlier = loaded.where(F.col(EPOCH) < epoch_id).select("snapshot_id")
-    return distinct_landings(batch.join(earlier, "snapshot_id", "left_anti"))
+    return batch.join(earlier, "snapshot_id", "left_anti").dropDuplicates(["snapshot_id"])
 
 
 def incremental_batch_writer(gold: str, quarantine: str, ledger: str):
@@ -65,16 +65,21 @@ def incremental_batch_writer(gold: str, quarantine: str, ledger: str):
 
 
 def run_incremental(spark: SparkSession, landing_folder: str, root: str,
-                    file_glob: str | None = None) -> None:
+                    file_glob: str | None = None, files_per_batch: int = MAX_FILES_PER_TRIGGER) -> None:
     """Process every day landing not yet loaded into ``<root>/gold``, then stop."""
     schema = spark.read.parquet(f"{landing_folder}/{file_glob}" if file_glob else landing_folder).schema
-    stream = day_landings(landing_stream(spark, landing_folder, schema, file_glob))
+    stream = day_landings(landing_stream(spark, landing_folder, schema, file_glob, files_per_batch))
     run_available(stream, incremental_batch_writer(f"{root}/gold", f"{root}/quarantine", f"{root}/loaded"),
                   f"{root}/checkpoint")
 
 
 def read_incremental_gold(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/gold").drop(EPOCH)
+    return read_log(spark, f"{root}/gold", f"{root}/gold_base").drop(EPOCH)
+
+
+def compact_incremental(spark: SparkSession, root: str) -> int | None:
+    """Fold the gold rows of all batches, repeated ones included."""
+    return compact(spark, f"{root}/gold", f"{root}/gold_base")
 
 
 def load_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

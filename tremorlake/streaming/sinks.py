@@ -56,47 +56,60 @@ def read_epochs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def base_snapshot(spark: SparkSession, base: str) -> tuple[DataFrame | None, int | None]:
+    """The newest complete snapshot of a compacted log and the last epoch folded into it."""
     try:
-        snapshots = spark.read.parquet(base)
+        upto = spark.read.parquet(f"{base}_complete").agg(F.max("upto")).first()[0]
     except AnalysisException:  # not compacted yet
         return None, None
-    upto = snapshots.agg(F.max("upto")).first()[0]
-    if upto is None:
-        return None, None
-    return snapshots.where(F.col("upto") == F.lit(upto)).drop("upto"), upto
+    return (None, None) if upto is None else (spark.read.parquet(f"{base}/upto={upto}"), upto)
 
 
-def read_current(spark: SparkSession, log: str, keys: list[str], base: str | None = None) -> DataFrame:
-    """Per key, the current value of an update-mode epoch log.
+def read_log(spark: SparkSession, log: str, base: str, upto: int | None = None) -> DataFrame:
+    """All rows of an epoch log, of which those folded into the snapshot count for its last epoch.
 
-    With a compacted ``base`` (see ``compact_log``), only the newest snapshot and the
-    epochs after it are read; older epoch folders are pruned away by their partition
-    value.
+    Folders of folded epochs are never opened.  With ``upto``, later epochs are left out.
     """
-    snapshot, upto = base_snapshot(spark, base) if base else (None, None)
+    snapshot, folded = base_snapshot(spark, base)
     rows = read_epochs(spark, log)
+    if upto is not None:
+        rows = rows.where(F.col(EPOCH) <= F.lit(upto))
     if snapshot is None:
-        return latest_by_key(rows, keys)
-    newer = rows.where(F.col(EPOCH) > F.lit(upto))
-    folded = snapshot.withColumn(EPOCH, F.lit(upto).cast(rows.schema[EPOCH].dataType))
-    return latest_by_key(newer.unionByName(folded.select(*newer.columns)), keys)
+        return rows
+    stamped = snapshot.withColumn(EPOCH, F.lit(folded).cast(rows.schema[EPOCH].dataType))
+    return rows.where(F.col(EPOCH) > F.lit(folded)).unionByName(stamped.select(*rows.columns))
+
 
+def read_current(spark: SparkSession, log: str, keys: list[str], base: str) -> DataFrame:
+    """Per key, the current value of an update-mode epoch log."""
+    return latest_by_key(read_log(spark, log, base), keys)
 
-def compact_log(spark: SparkSession, log: str, keys: list[str], base: str) -> int | None:
-    """Fold the epoch log into a snapshot ``<base>/upto=<last epoch>``; returns that epoch.
 
-    Nothing is deleted: later reads take the newest snapshot and only newer epochs.
+def compact(spark: SparkSession, log: str, base: str, reduce: Callable[[DataFrame], DataFrame] | None = None) -> int | None:
+    """Fold an epoch log into one snapshot that later reads start from; returns its last epoch.
+
+    ``reduce`` may drop rows that readers no longer need.  Nothing is deleted, and a
+    snapshot counts only once it is complete, so the log reads the same at any moment.
+    Without new epochs nothing is written.
     """
-    rows = read_epochs(spark, log)
-    last = rows.agg(F.max(EPOCH)).first()[0]
-    if last is None:
-        return None
-    current = read_current(spark, log, keys, base).withColumn("upto", F.lit(last))
-    (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("upto").parquet(base))
+    last = read_epochs(spark, log).agg(F.max(EPOCH)).first()[0]
+    if last is None or last == base_snapshot(spark, base)[1]:
+        return last
+    rows = read_log(spark, log, base, last)
+    folded = (reduce(rows) if reduce else rows).drop(EPOCH)
+    # Few large files; a large log is dealt out by its measured size.
+    folded.hint("rebalance").write.mode("overwrite").parquet(f"{base}/upto={last}")
+    spark.createDataFrame([(last,)], "upto long").coalesce(1).write.mode("append").parquet(f"{base}_complete")
     return last
 
 
+def files_to_read(spark: SparkSession, log: str, base: str) -> int:
+    """How many data files with rows a reader of the log opens."""
+    snapshot, folded = base_snapshot(spark, base)
+    rows = read_epochs(spark, log)
+    parts = [rows if folded is None else rows.where(F.col(EPOCH) > F.lit(folded))] + ([] if snapshot is None else [snapshot])
+    return sum(part.select("_metadata.file_path").distinct().count() for part in parts)
+
+
 def latest_by_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the row of the latest epoch (an update-mode sink's current value)."""
     cols = [c for c in rows.columns if c not in keys and c != EPOCH]
