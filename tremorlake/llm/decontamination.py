@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.llm.storage import read_documents
 from tremorlake.llm.texts import LOWER, Texts, Words, chunks, find_words, mix, span_hashes, utf8
+from tremorlake.sources.storage import written
 from tremorlake.sources.tables import read_table
 
 WINDOW = 5
@@ -163,10 +164,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     wanted = items.join(sizes, "id").select(F.col("id").alias("item_id"), F.col("at").alias("item_at"),
                                             F.col("size").alias("item_size"), "window", F.col("behind").alias("item_behind"), "n_words")
     # One place of an item in a document: all windows the same distance apart.
-    places = (found.join(wanted, "window")
+    # Written, because places are judged both alone and together.
+    places = written(found.join(wanted, "window")
               .groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("start"))
               .agg(F.first("n_words").alias("n_words"), F.collect_set(F.struct("item_at", "item_size")).alias("matched"),
-                   F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_behind", "behind")))).alias("pairs")))
+                   F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_behind", "behind")))).alias("pairs")), "question-places")
     # A word put in or left out moves the rest of a question: places a few words apart also
     # count as one, whose placeholders must agree throughout.
     nearby = Window.partitionBy("doc_id", "item_id").orderBy("start")
