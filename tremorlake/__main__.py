@@ -15,10 +15,10 @@ import inspect
 
 from tremorlake.plans import catalogue, changes, documents, feeds, loads, questions, relations, spans, storage, transforms
 from tremorlake.session import build_session
-from tremorlake.streaming import compaction, corrections, events, feeds as stream_feeds
+from tremorlake.streaming import compaction, corrections, events, feeds as stream_feeds, silences
 
 _MODULES = (questions, relations, transforms, documents, feeds, storage, loads, catalogue, changes, spans,
-            events, stream_feeds, compaction, corrections)
+            events, stream_feeds, compaction, corrections, silences)
 
 
 def jobs() -> dict:
