@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same
-from tremorlake.operators.aftershocks import distance_km, link_to_mainshocks
+from tremorlake.functions.sphere import distance_km
+from tremorlake.operators.aftershocks import link_to_mainshocks
 from tremorlake.operators.components import connected_components
+from tremorlake.operators.swarms import find_swarms
 from tremorlake.plans import relations
 
 EVENT = "id string, mag double, time long, longitude double, latitude double"
@@ -20,7 +23,8 @@ DAY = 86_400_000
 @pytest.mark.parametrize("job,sql", [
     (relations.event_aliases, relations.EVENT_ALIASES_SQL),
     (relations.link_aftershocks, relations.LINK_AFTERSHOCKS_SQL),
-], ids=["event_aliases", "link_aftershocks"])
+    (relations.swarms, relations.SWARMS_SQL),
+], ids=["event_aliases", "link_aftershocks", "swarms"])
 def test_relations_match_sql(spark, request, scale, job, sql):
     data = request.getfixturevalue(scale)
     assert_same(job(spark, data), data, sql)
@@ -63,3 +67,39 @@ def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     got = connected_components(chain.union(spark.createDataFrame([(-5, 100), (7, 7)], "a long, b long"))).collect()
     assert {r.node: r.component for r in got} == {k: 1 for k in range(1, 61)} | {-5: -5, 100: -5}
+
+
+def _swarms_by_all_pairs(rows, radius_km, window, min_events):
+    """``(swarm, is core)`` of each id, comparing every event with every other."""
+    ids, place = [r[0] for r in rows], np.radians([r[3:5] for r in rows])
+    lon, lat = place.T
+    h = (np.sin((lat[:, None] - lat) / 2) ** 2 + np.cos(lat[:, None]) * np.cos(lat) * np.sin((lon[:, None] - lon) / 2) ** 2)
+    time = np.array([r[2] for r in rows])
+    near = (2 * 6371 * np.arcsin(np.sqrt(np.minimum(h, 1))) <= radius_km) & (abs(time[:, None] - time) <= window)
+    core = near.sum(axis=1) >= min_events
+    swarm = {k: ids[k] for k in np.flatnonzero(core)}
+    while (lower := {k: min(swarm[j] for j in np.flatnonzero(near[k] & core)) for k in swarm}) != swarm:
+        swarm = lower
+    beside = {ids[k]: (min(swarm[j] for j in np.flatnonzero(near[k] & core)), False)
+              for k in np.flatnonzero(~core & (near & core).any(axis=1))}
+    return {ids[k]: (name, True) for k, name in swarm.items()} | beside
+
+
+@pytest.mark.parametrize("few_pairs", [1024, 4])  # the smaller one splits boxes many times
+def test_swarms_equal_all_pairs(spark, monkeypatch, few_pairs):
+    monkeypatch.setattr("tremorlake.operators.swarms.FEW_PAIRS", few_pairs)
+    rng = random.Random(11)
+    rows = []
+    for lon, lat in ((10.0, 45.0), (180.0, -17.0), (-120.0, 89.95), (0.0, -90.0)):  # also across 180 degrees and at the poles
+        for start, size, spread, days in ((0, 150, 0.3, 4), (9, 60, 0.03, 3), (20, 40, 0.0, 6)):
+            for _ in range(size):
+                east = lon + rng.gauss(0, spread) / max(0.01, 1 - abs(lat) / 90)
+                rows.append((f"e{rng.random()}", 1.0, int((start + rng.uniform(0, days)) * DAY), (east + 180) % 360 - 180,
+                             max(-90.0, min(90.0, lat + rng.gauss(0, spread)))))
+    want = _swarms_by_all_pairs(rows, 10.0, DAY, 10)
+    odd = [("no place", 1.0, DAY, None, 45.0), ("no time", 1.0, None, 10.0, 45.0)]
+    events = spark.createDataFrame(rows + odd, EVENT)
+    got = find_swarms(events, 10.0, 24, 10).collect()
+    assert {r.id: (r.swarm_id, r.is_core) for r in got} == want and len(got) == len(want)
+    assert {core for _, core in want.values()} == {True, False} and len({s for s, _ in want.values()}) > 4
+    assert find_swarms(events.limit(0), 10.0, 24, 10).count() == 0

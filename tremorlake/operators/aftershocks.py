@@ -10,31 +10,17 @@ very many events thus costs one comparison or a few for each event, not one for
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.config import MS_PER_DAY, MS_PER_HOUR
+from tremorlake.functions.sphere import EARTH_KM, chord_km, distance_km, position
 from tremorlake.sources.storage import written
 
-EARTH_KM = 6371.0
 CUBES_PER_RADIUS = 1.75  # over the square root of 3, so that a cube's diagonal is within the radius
 SLOTS_PER_WINDOW = 6
 
 
-def distance_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
-    """Great-circle distance of two places in degrees."""
-    half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
-    h = half(lat_a, lat_b) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half(lon_a, lon_b)
-    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
-
-
-def _position() -> dict[str, Column]:
-    lon, lat = F.radians("longitude"), F.radians("latitude")
-    return {"x": EARTH_KM * F.cos(lat) * F.cos(lon), "y": EARTH_KM * F.cos(lat) * F.sin(lon), "z": EARTH_KM * F.sin(lat)}
-
-
 def link_to_mainshocks(events: DataFrame, threshold: float, radius_km: float, window_days: int) -> DataFrame:
     """``id``, ``mainshock_id`` and ``hours_after`` for every event.
 
@@ -46,12 +32,12 @@ def link_to_mainshocks(events: DataFrame, threshold: float, radius_km: float, wi
     """
     window = window_days * MS_PER_DAY
     slot_ms = window // SLOTS_PER_WINDOW
-    chord = 2 * EARTH_KM * math.sin(radius_km / (2 * EARTH_KM))
+    chord = chord_km(radius_km)
     cube = chord / CUBES_PER_RADIUS
     axes = ("x", "y", "z")
     slot_of = lambda time: F.floor(time / F.lit(slot_ms))
 
-    placed = events.dropna(subset=["mag", "time", "longitude", "latitude"]).withColumns(_position())
+    placed = events.dropna(subset=["mag", "time", "longitude", "latitude"]).withColumns(position())
     placed = placed.withColumns({f"c{k}": F.floor(F.col(k) / cube) for k in axes} | {"slot": slot_of(F.col("time"))})
     placed = written(placed, "aftershocks")
     # The smallest claim wins.

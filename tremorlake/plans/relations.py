@@ -8,9 +8,19 @@ from pyspark.sql import functions as F
 from tremorlake.config import DEFAULT_THRESHOLD
 from tremorlake.operators.aftershocks import link_to_mainshocks
 from tremorlake.operators.components import connected_components
+from tremorlake.operators.swarms import find_swarms
 from tremorlake.sources.storage import written
 from tremorlake.sources.tables import read_quakes
 
+
+def _latest_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id, mag, time, longitude, latitude`` of every event's latest revision."""
+    latest = F.max(F.struct("updated", "received_at", "mag", "time", F.get("coordinates", F.lit(0)).alias("longitude"),
+                            F.get("coordinates", F.lit(1)).alias("latitude"))).alias("latest")
+    events = read_quakes(spark, data_dir).filter("id is not null").groupBy("id").agg(latest)
+    return events.select("id", "latest.mag", "latest.time", "latest.longitude", "latest.latitude")
+
+
 EVENT_ALIASES_SQL = r"""
 WITH RECURSIVE seen AS (
   SELECT row_number() OVER () AS r, id, ids FROM (SELECT DISTINCT id, ids FROM quake_features)),
@@ -76,8 +86,38 @@ def link_aftershocks(spark: SparkSession, data_dir: str, threshold: float = DEFA
     Aftershocks can so be told from independent events.  Each event counts by its latest
     revision; deliveries without an id are left out.
     """
-    latest = F.max(F.struct("updated", "received_at", "mag", "time", F.get("coordinates", F.lit(0)).alias("longitude"),
-                            F.get("coordinates", F.lit(1)).alias("latitude"))).alias("latest")
-    events = read_quakes(spark, data_dir).filter("id is not null").groupBy("id").agg(latest)
-    return link_to_mainshocks(events.select("id", "latest.mag", "latest.time", "latest.longitude", "latest.latitude"),
-                              threshold, radius_km, window_days)
+    return link_to_mainshocks(_latest_places(spark, data_dir), threshold, radius_km, window_days)
+
+
+SWARMS_SQL = """
+WITH RECURSIVE event AS (
+  SELECT id, time, lon, lat FROM (
+    SELECT id, time, coordinates[1] AS lon, coordinates[2] AS lat FROM quake_features WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY
+      updated DESC NULLS LAST, received_at DESC NULLS LAST, mag DESC NULLS LAST, time DESC NULLS LAST,
+      coordinates[1] DESC NULLS LAST, coordinates[2] DESC NULLS LAST) = 1)
+  WHERE time IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL),
+near AS (
+  SELECT x.id AS a, y.id AS b FROM event x JOIN event y ON y.time BETWEEN x.time - 86400000 AND x.time + 86400000
+  WHERE 2 * 6371 * asin(sqrt(least(1.0, pow(sin(radians(y.lat - x.lat) / 2), 2)
+    + cos(radians(x.lat)) * cos(radians(y.lat)) * pow(sin(radians(y.lon - x.lon) / 2), 2)))) <= 10),
+core AS (SELECT a AS id FROM near GROUP BY a HAVING count(*) >= 10),
+link AS (SELECT a, b FROM near WHERE a IN (FROM core) AND b IN (FROM core)),
+reached AS (
+  SELECT a, b FROM link
+  UNION
+  SELECT reached.a, link.b FROM reached JOIN link ON reached.b = link.a),
+swarm AS (SELECT a AS id, min(b) AS swarm_id FROM reached GROUP BY a)
+SELECT id, swarm_id, true AS is_core FROM swarm
+UNION ALL
+SELECT a, min(swarm_id), false FROM near JOIN swarm ON b = id WHERE a NOT IN (FROM core) GROUP BY a
+"""
+
+
+def swarms(spark: SparkSession, data_dir: str, radius_km: float = 10.0, window_hours: int = 24, min_events: int = 10) -> DataFrame:
+    """Earthquake swarms: groups of events crowded together in space and time.
+
+    A swarm without one strong earthquake can point to moving fluids or magma.  Each event
+    counts by its latest revision; deliveries without an id are left out.
+    """
+    return find_swarms(_latest_places(spark, data_dir), radius_km, window_hours, min_events)
