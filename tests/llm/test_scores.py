@@ -12,7 +12,8 @@ import pytest
 
 from tremorlake.llm.importance import resample
 from tremorlake.llm.language_id import identify_languages, trigram_counts
-from tremorlake.llm.licenses import NAMES, scan_licenses
+from tremorlake.llm.license_texts import NAMED, NOTICES
+from tremorlake.llm.licenses import scan_licenses
 from tremorlake.llm.quality_rules import judge_quality
 from tremorlake.llm.texts import utf8
 from tremorlake.llm.toxicity import clause_pattern, score_toxicity
@@ -119,9 +120,24 @@ def test_licences_equal_brute_force(documents):
     got = {r.doc_id: r for r in scan_licenses(documents([*texts, texts[0]])).collect()}
     for k, text in enumerate(texts):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
-        places = [(i, label) for label, phrase in NAMES.items() for i in range(len(words))
+        places = [(i, label) for label, phrase, _ in NAMED for i in range(len(words))
                   if words[i:i + len(phrase.split())] == phrase.split()]
         assert tuple(got[k][1:6]) == (len(words), len(places), min(places, default=(None,))[0], max(places, default=(None,))[0],
                                       ",".join(sorted({label for _, label in places})))
     assert got[0].labels == "apache,apache-2.0" and got[8].labels == "mit-text" and got[0].score == 1.0
     assert scan_licenses(documents([])).count() == 0
+
+
+def test_every_notice_is_found_and_outscores_a_mention(documents):
+    templates = NAMED + NOTICES
+    rng = random.Random(12)
+    texts = [f"{_prose(rng)} {t.notice} {_prose(rng)}" for t in templates] + [f"{_prose(rng)} {t.phrase}" for t in templates]
+    # Phrases at both ends, overlapping beginnings and a very long text full of mentions.
+    texts += ["mit mit license mit license", "gnu gnu general public license gnu general public", "cc by " * 30_000]
+    got = {r.doc_id: r for r in scan_licenses(documents(texts)).collect()}
+    for k, t in enumerate(templates):
+        assert t.label in got[k].labels.split(",") and got[k].score == pytest.approx(1.0)
+        assert t.label in got[k + len(templates)].labels.split(",")
+        if len(t.notice.split()) > 20:
+            assert got[k + len(templates)].score < 0.8
+    assert [tuple(got[k][2:5]) for k in range(len(templates) * 2, len(texts))] == [(2, 1, 3), (1, 1, 1), (30_000, 0, 59_998)]

@@ -1,119 +1,93 @@
 """Licence scan with a positional index of rare words.
 
-Every licence notice is a short template.  A file's rarest licence words are looked up
-in the templates' postings; words that agree on the relative position of file and
-template vote for one place, and the place counts once the template's mandatory phrase
-stands there word for word.  Only DataFrame functions are used.
+A licence notice is looked up by the rarest word of its mandatory phrase, judged by how many
+files hold each licence word.  Every place of that word in a file proposes a place of the
+notice; it counts once the whole phrase stands there word for word.  Licence words that agree
+with the notice on their relative position then tell a full notice from a mere mention.
+Only DataFrame functions are used, and no file is compared with another.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.llm.license_texts import COMMON, NAMED, NOTICES, Template
 from tremorlake.llm.storage import read_documents
 from tremorlake.sources.storage import written
 
 WORDS = r"[0-9A-Za-z\x{80}-\x{10FFFF}]++"
 
-# Label and mandatory phrase of the licence names that are always reported.
-NAMES = {
-    "gpl": "gnu general public license",
-    "apache": "apache license",
-    "cc-by": "cc by",
-    "mit": "mit license",
-}
-# Label, notice and mandatory phrase of longer templates.  The phrase is part of the notice.
-NOTICES = {
-    "apache-2.0": ("licensed under the apache license version 2 0", "apache license version 2 0"),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted provided "
-            "that the following conditions are met", "source and binary forms"),
-    "cc-by-nc": ("this work is licensed under cc by nc", "cc by nc"),
-    "cc-by-nd": ("this work is licensed under cc by nd", "cc by nd"),
-    "cc-by-sa": ("this work is licensed under cc by sa", "cc by sa"),
-    "cc0": ("to the extent possible under law the author has waived all copyright and related rights cc0 1 0",
-            "waived all copyright"),
-    "lgpl": ("under the terms of the gnu lesser general public license", "gnu lesser general public license"),
-    "mit-text": ("permission is hereby granted free of charge to any person obtaining a copy of this software and "
-                 "associated documentation files", "associated documentation files"),
-    "mpl-2.0": ("this source code form is subject to the terms of the mozilla public license v 2 0",
-                "mozilla public license"),
-    "unlicense": ("this is free and unencumbered software released into the public domain", "unencumbered software"),
-}
-# Template words too common to look up; mandatory phrases keep theirs.
-COMMON = set("a all and any are in is of or that the this to under use with".split())
-RAREST = 8  # a file's rarest distinct licence words that are looked up in every template
-
-
-def _templates() -> dict[str, tuple[list[str], list[str]]]:
-    named = {label: (phrase.split(), phrase.split()) for label, phrase in NAMES.items()}
-    return named | {label: (notice.split(), phrase.split()) for label, (notice, phrase) in NOTICES.items()}
-
-
-def _postings(spark: SparkSession) -> DataFrame:
-    """One row per template word that can be looked up; ``place`` counts from the phrase's start.
-
-    ``needed`` marks the words of the mandatory phrase and ``phrase_size`` their number.
-    """
-    rows = []
-    for label, (notice, phrase) in _templates().items():
-        start = next(k for k in range(len(notice)) if notice[k:k + len(phrase)] == phrase)
-        rows += [(label, word, k - start, 0 <= k - start < len(phrase), len(phrase), label in NAMES)
-                 for k, word in enumerate(notice) if word not in COMMON or 0 <= k - start < len(phrase)]
-    return spark.createDataFrame(rows, "label string, word string, place int, needed boolean, phrase_size int, named boolean")
-
 
-def _licence_words(text: Column, vocabulary: list[str]) -> Column:
+def _licence_words(text: Column, vocabulary: set[str]) -> Column:
+    """The number of words, and each licence word with its place among all words."""
     words = F.regexp_extract_all(F.lower(text), F.lit(WORDS), F.lit(0))
     placed = F.filter(F.transform(words, lambda word, at: F.struct(word.alias("word"), at.alias("at"))),
-                      lambda w: w["word"].isin(vocabulary))
+                      lambda w: w["word"].isin(sorted(vocabulary)))
     return F.struct(F.size(words).cast("long").alias("n_words"), placed.alias("found"))
 
 
+def _places(template: Template, idf: dict[str, float]) -> Column:
+    """Where the template's phrase stands in ``found``: its first word and the notice's share around it.
+
+    All words of a phrase are licence words, so those of a complete phrase are neighbours in
+    ``found`` too, and only a slice of that list is read for each proposed place.
+    """
+    phrase, notice = template.phrase.split(), template.notice.split()
+    rarest = max(range(len(phrase)), key=lambda k: idf[phrase[k]])
+    before = next(k for k in range(len(notice)) if notice[k:k + len(phrase)] == phrase) + rarest
+    weights = [0.0 if word in COMMON and word not in phrase else idf[word] for word in notice]
+
+    part = lambda hit, back, size: F.slice("found", F.greatest(hit["nth"] - back, F.lit(0)) + 1, F.lit(size))
+
+    def complete(hit: Column) -> Column:
+        words = part(hit, rarest, len(phrase))
+        return ((words["word"] == F.lit(phrase)) & (F.get(words, F.lit(0))["at"] == hit["at"] - rarest)
+                & (F.get(words, F.lit(len(phrase) - 1))["at"] == hit["at"] - rarest + len(phrase) - 1))
+
+    def share(hit: Column) -> Column:
+        in_place = lambda w: F.get(F.lit(notice), w["at"] - hit["at"] + before) == w["word"]
+        weight = lambda w: F.when(in_place(w), F.get(F.lit(weights), w["at"] - hit["at"] + before)).otherwise(0.0)
+        return F.aggregate(part(hit, before, len(notice)), F.lit(0.0), lambda total, w: total + weight(w)) / sum(weights)
+
+    hits = F.filter(F.transform("found", lambda w, nth: F.struct(w["word"].alias("word"), w["at"].alias("at"), nth.alias("nth"))),
+                    lambda w: w["word"] == phrase[rarest])
+    return F.transform(F.filter(hits, complete), lambda hit: F.struct(
+        (hit["at"] - rarest).cast("long").alias("start"), F.least(share(hit), F.lit(1.0)).alias("share")))
+
+
 def scan_licenses(documents: DataFrame) -> DataFrame:
     """Licences named in every whole text; needs ``doc_id, text``.
 
-    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the places of
-    ``NAMES``; ``labels`` adds matched ``NOTICES``; ``score`` is the largest share of a
-    template's rarity found in place.  A null text has no words; a text without a licence
-    has no labels, null places and score 0.  Repeated rows are judged one by one.
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the places of the
+    phrases of ``NAMED``; ``labels`` adds those of ``NOTICES``.  ``score`` is the largest share
+    of a notice that stands in place, by the rarity of its words: 1 for a full notice, less
+    for a mere mention.  A null text has no words; a text without a licence has no labels,
+    null places and score 0.  Repeated rows are judged one by one.
     """
-    spark = documents.sparkSession
-    postings = _postings(spark)
-    vocabulary = sorted({r["word"] for r in postings.select("word").distinct().toLocalIterator()})
+    templates = NAMED + NOTICES
+    vocabulary = {w for t in templates for w in [*t.phrase.split(), *(set(t.notice.split()) - COMMON)]}
     scanned = documents.select("doc_id", _licence_words(F.coalesce("text", F.lit("")), vocabulary).alias("s"))
-    files = written(scanned.select(F.monotonically_increasing_id().alias("file"), "doc_id", "s.*"), "licence-words")
-
-    words = files.select("file", F.inline("found"))
-    # One row per vocabulary word: how rare it is among all files.
-    rarity = words.groupBy("word").agg(F.log1p(F.lit(files.count()) / F.count_distinct("file")).alias("idf"))
-    weighted = written(postings.join(rarity, "word", "left").fillna(0.0, ["idf"])
-                       .withColumn("total", F.sum("idf").over(Window.partitionBy("label")))
-                       .withColumn("key", F.row_number().over(
-                           Window.partitionBy("label").orderBy(F.desc("needed"), F.desc("idf"), "place")) == 1),
-                       "licence-postings")
-
-    distinct = words.join(F.broadcast(rarity), "word").groupBy("file", "word").agg(F.first("idf").alias("idf"))
-    rarest = (distinct.withColumn("rank", F.row_number().over(Window.partitionBy("file").orderBy(F.desc("idf"), "word")))
-              .select("file", "word", "rank"))
-    # A template's own rarest phrase word is always looked up, so no place is missed.
-    votes = (words.join(rarest, ["file", "word"]).join(F.broadcast(weighted), "word")
-             .withColumn("start", F.col("at") - F.col("place")))
-    places = votes.groupBy("file", "label", "start").agg(
-        F.sum(F.when(F.col("needed"), 1).otherwise(0)).alias("in_phrase"), F.first("phrase_size").alias("phrase_size"),
-        F.first("named").alias("named"), F.max(F.col("key") | (F.col("rank") <= RAREST)).alias("looked_up"),
-        (F.sum("idf") / F.first("total")).alias("share"))
-    verified = places.filter("looked_up and in_phrase = phrase_size")
-    joined = lambda condition: F.concat_ws(",", F.array_sort(F.collect_set(F.when(condition, F.col("label")))))
-    result = verified.groupBy("file").agg(
-        F.count_if("named").alias("n_base"), F.min(F.when(F.col("named"), F.col("start"))).cast("long").alias("first_word"),
-        F.max(F.when(F.col("named"), F.col("start"))).cast("long").alias("last_word"),
-        joined(F.col("named")).alias("base_labels"), joined(F.lit(True)).alias("labels"),
-        F.least(F.max("share"), F.lit(1.0)).alias("score"))
-    return (files.select("file", "doc_id", "n_words").join(result, "file", "left")
-            .select("doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"), "first_word", "last_word",
-                    F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
-                    F.coalesce("score", F.lit(0.0)).alias("score")))
+    files = written(scanned.select("doc_id", "s.*"), "licence-words")
+
+    # One row for each word of the templates comes back.
+    holding = files.select(F.explode(F.array_distinct("found.word")).alias("word")).groupBy("word").count()
+    holders = {r["word"]: r["count"] for r in holding.toLocalIterator()}
+    n_files = files.count()
+    idf = {w: math.log1p((n_files + 1) / (holders.get(w, 0) + 1)) for t in templates for w in t.notice.split()}
+
+    places = files.select("doc_id", "n_words", *(
+        F.when(F.size("found") > 0, _places(t, idf)).alias(t.label.replace(".", "_")) for t in templates))
+    column = lambda t: F.col(f"`{t.label.replace('.', '_')}`")
+    labels = lambda some: F.concat_ws(",", F.array_sort(F.array_compact(F.array(
+        *(F.when(F.size(column(t)) > 0, F.lit(t.label)) for t in some)))))
+    found = lambda some, field: F.flatten(F.array(*(F.coalesce(column(t)[field], F.array()) for t in some)))
+    return places.withColumns({"starts": found(NAMED, "start"), "shares": found(templates, "share")}).select(
+        "doc_id", "n_words", F.size("starts").cast("long").alias("n_base"), F.array_min("starts").alias("first_word"),
+        F.array_max("starts").alias("last_word"), labels(NAMED).alias("base_labels"), labels(templates).alias("labels"),
+        F.coalesce(F.array_max("shares"), F.lit(0.0)).alias("score"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
