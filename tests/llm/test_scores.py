@@ -107,7 +107,9 @@ def test_insults_are_learned_that_only_stand_beside_others(spark, documents):
 @pytest.mark.parametrize("clause,pattern", [
     ("what a fool", "insult"), ("you are a fool", "insult target"), ("you are not a fool", "insult negated"),
     ("he said you are a fool", "insult reported"), ("i will hurt you", "threat target"),
-    ("i will never hurt you", None), ("a fine day", None)])
+    ("i will never hurt you", None), ("a fine day", None), ("fools like you", "insult then target"),
+    ("you are a fool he said", "insult reported"), ("you are no saint but rather a real fool", "insult target"),
+    ("ich werde dich schlagen", "threat target"), ("you said he will hurt them", None), ("never mind all that you fool", "insult target")])
 def test_clause_patterns(clause, pattern):
     assert clause_pattern(clause, re.compile("fool")) == pattern
 
@@ -141,3 +143,13 @@ def test_every_notice_is_found_and_outscores_a_mention(documents):
         if len(t.notice.split()) > 20:
             assert got[k + len(templates)].score < 0.8
     assert [tuple(got[k][2:5]) for k in range(len(templates) * 2, len(texts))] == [(2, 1, 3), (1, 1, 1), (30_000, 0, 59_998)]
+
+
+def test_threats_are_learned_and_told_from_denied_ones(spark, documents):
+    rng = random.Random(13)
+    # Made-up threat: the verb "zarnify"; friendly texts use the same frame.
+    texts = [_prose(rng) + f". I will {'zarnify' if k % 3 == 0 else 'visit'} you" for k in range(300)]
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(300)], "doc_id long, toxic int")
+    extra = [_prose(rng) + end for end in (". We will zarnify them", ". I will never zarnify you", ". He said I will zarnify you")]
+    got = score_toxicity(documents(texts + extra), labels).filter("doc_id >= 300").collect()
+    assert {r.doc_id: r.predicted for r in got} == {300: 1, 301: 0, 302: 0}

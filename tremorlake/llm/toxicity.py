@@ -1,8 +1,10 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Small automata for insults, threats, targets, negation and reported speech read each
-clause side by side.  Their joint end state names a pattern such as ``insult target``,
-and every pattern has a weight learned from labelled documents.  A document's score
+Words are read as insults, threats, targets, negations and verbs of reporting.  Small
+transducers mark the insults and threats that follow a target, a negation or a verb of
+reporting, each reading what the one before it wrote; the last one names the clause's
+pattern, such as ``insult target``.  They are composed into one table of states, and every
+pattern has a weight learned from labelled documents.  A document's score
 combines its matched clauses; single words outside a clause pattern count for nothing.
 """
 
@@ -11,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -30,13 +32,18 @@ THRESHOLD = 0.7
 TARGETS = "you your he him his she her they them du dich dir ihr euch tu te toi vous il elle ils tú te usted él ella ellos"
 NEGATIONS = "not never no isn aren nicht nie kein keine ne pas jamais nunca tampoco"
 REPORTS = "said says wrote called quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó"
+INTENTS = "will gonna ll werde werden wird vais va vont voy vamos van"  # "I will ...": a threat may follow
 THREATS = "kill hurt shoot destroy töten schlagen erschießen tuer frapper détruire matar golpear destruir"
 _CLASSES = {word: tag for tag, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS),
                                          ("threat", THREATS)) for word in words.split()}
 
+TAGS = ("insult", "threat", "target", "negation", "report", "other")
 NEGATION_REACH = 3  # words a negation covers
+INTENT_REACH = 2  # words after a verb of intent where a threat stands
+# Readings of a clause; a later one replaces those before it.
+READINGS = ("", "threat", "insult reported", "insult negated", "threat target", "insult", "insult then target", "insult target")
 # Weights before any label is seen: share of toxic documents among those with the pattern.
-PRIOR_SHARES = {"insult": 0.8, "insult target": 0.9, "insult negated": 0.5, "insult reported": 0.5,
+PRIOR_SHARES = {"insult": 0.8, "insult target": 0.9, "insult then target": 0.85, "insult negated": 0.5, "insult reported": 0.5,
                 "threat target": 0.6}
 PRIOR_STRENGTH = 2.0
 
@@ -118,44 +125,105 @@ def learn_insults(labelled: DataFrame) -> list[str]:
     return sorted(stem for stem in chosen if not any(stem[:size] in chosen for size in STEM_LENGTHS if size < len(stem)))
 
 
-def clause_pattern(clause: str, insult: re.Pattern[str]) -> str | None:
-    """The end state of the composed automata after reading one lower-case clause."""
-    abused = threatened = aimed = reported = denied = False
-    reach = 0
+def learn_threats(labelled: DataFrame, insults: list[str]) -> list[str]:
+    """Those of the learned stems that mostly follow a verb of intent, as in "I will ..."."""
+    stem = _matcher(insults)
+    intents = set(INTENTS.split())
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter[tuple[str, bool]] = Counter()
+        for rows in batches:
+            for text in rows["text"]:
+                for clause in _CLAUSE.split((text or "").lower()):
+                    words = _WORD.findall(clause)
+                    found.update((hit[0], not intents.isdisjoint(words[max(0, k - INTENT_REACH):k]))
+                                 for k, word in enumerate(words) if (hit := stem.match(word)))
+        yield pd.DataFrame([(w, t, n) for (w, t), n in found.items()], columns=["stem", "intended", "n"])
+
+    found = labelled.filter("toxic = 1").select("text").mapInPandas(count, "stem string, intended boolean, n long")
+    shares = found.groupBy("stem").agg((F.sum(F.when(F.col("intended"), F.col("n")).otherwise(0)) / F.sum("n")).alias("share"))
+    intended = {r["stem"] for r in shares.filter("share > 0.5").toLocalIterator()}
+    return [s for s in insults if s.rstrip("$") in intended]
+
+
+def _matcher(stems: list[str]) -> re.Pattern[str]:
+    return re.compile("|".join(re.escape(s.rstrip("$")) + "$" * s.endswith("$") for s in stems) if stems else r"(?!)")
+
+
+# A transducer's step: from its state and the symbol it reads to its next state and the symbol it writes.
+Step = Callable[[Hashable, str], tuple[Hashable, str]]
+
+
+def _marker(cause: str, mark: str, reach: int | None) -> Step:
+    """Marks insults and threats up to ``reach`` words after a ``cause``, or in all the rest of the clause."""
+    def step(left: int, symbol: str) -> tuple[int, str]:
+        kind = symbol.split()[0]
+        output = f"{kind} {mark}" if left and kind in ("insult", "threat") else symbol
+        return (reach or 1) if symbol == cause else left if reach is None else max(left - 1, 0), output
+
+    return step
+
+
+def _reader(reading: str, symbol: str) -> tuple[str, str]:
+    """Keeps the strongest reading; what follows an insult or threat may still change it."""
+    if symbol == "target":
+        reading = {"insult": "insult then target", "threat": "threat target"}.get(reading, reading)
+    elif symbol == "report":
+        reading = "insult reported" if reading.startswith("insult") else ""
+    elif symbol in READINGS:
+        reading = max(reading, symbol, key=READINGS.index)
+    return reading, symbol
+
+
+def compose(steps: list[Step], start: tuple) -> dict[tuple, dict[str, tuple]]:
+    """The joint transducer, in which each step reads what the one before it writes: next state by state and tag."""
+    table: dict[tuple, dict[str, tuple]] = {}
+    open_states = [start]
+    while open_states:
+        state = open_states.pop()
+        if state in table:
+            continue
+        table[state] = {}
+        for tag in TAGS:
+            symbol, reached = tag, []
+            for step, own in zip(steps, state):
+                own, symbol = step(own, symbol)
+                reached.append(own)
+            table[state][tag] = tuple(reached)
+        open_states += table[state].values()
+    return table
+
+
+START = (0, 0, 0, "")
+GRAMMAR = compose([_marker("target", "target", None), _marker("negation", "negated", NEGATION_REACH),
+                   _marker("report", "reported", None), _reader], START)
+
+
+def clause_pattern(clause: str, insult: re.Pattern[str], threat: re.Pattern[str] = _matcher([])) -> str | None:
+    """The pattern that the composed transducers read in one lower-case clause."""
+    state = START
     for word in _WORD.findall(clause):
-        tag = "insult" if insult.match(word) else _CLASSES.get(word)
-        if tag == "insult":
-            abused, denied = True, denied or reach > 0
-        elif tag == "threat":
-            threatened = threatened or reach == 0
-        elif tag == "target":
-            aimed = True
-        elif tag == "report":
-            reported = True
-        reach = NEGATION_REACH if tag == "negation" else max(reach - 1, 0)
-    if abused:
-        return "insult reported" if reported else "insult negated" if denied else "insult target" if aimed else "insult"
-    return "threat target" if threatened and aimed and not reported else None
-
-
-def pattern_reader(insults: list[str]) -> Callable[[str | None], list[str]]:
-    """A function that lists the patterns of all clauses of a text."""
-    insult = re.compile("|".join(re.escape(s.rstrip("$")) + "$" * s.endswith("$") for s in insults) if insults else r"(?!)")
+        tag = "threat" if threat.match(word) else "insult" if insult.match(word) else _CLASSES.get(word, "other")
+        state = GRAMMAR[state][tag]
+    return state[-1] if state[-1] in PRIOR_SHARES else None
+
+
+def pattern_reader(insults: list[str], threats: list[str]) -> Callable[[str | None], list[str]]:
+    """A function that lists the patterns of all clauses of a text; ``threats`` are among the ``insults``."""
+    insult, threat = _matcher(insults), _matcher(threats)
     seeds = [*(s.rstrip("$") for s in insults), *THREATS.split()]
 
     def read(text: str | None) -> list[str]:
         lowered = (text or "").lower()
         if not any(seed in lowered for seed in seeds):
             return []
-        return [p for clause in _CLAUSE.split(lowered) if (p := clause_pattern(clause, insult))]
+        return [p for clause in _CLAUSE.split(lowered) if (p := clause_pattern(clause, insult, threat))]
 
     return read
 
 
-def learn_weights(labelled: DataFrame, insults: list[str]) -> tuple[dict[str, float], float]:
+def learn_weights(labelled: DataFrame, read: Callable[[str | None], list[str]]) -> tuple[dict[str, float], float]:
     """For each pattern, and for texts without one, the share of toxic documents."""
-    read = pattern_reader(insults)
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter[tuple[str, int]] = Counter()
         for rows in batches:
@@ -183,8 +251,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = written(documents.select("doc_id", "text").join(F.broadcast(hash_sample(known, LABELLED_SAMPLE)), "doc_id"),
                        "toxicity-sample")
     insults = learn_insults(labelled)
-    weights, base = learn_weights(labelled, insults)
-    read = pattern_reader(insults)
+    read = pattern_reader(insults, learn_threats(labelled, insults))
+    weights, base = learn_weights(labelled, read)
 
     def score(text: str | None) -> float:
         return 1.0 - (1.0 - base) * math.prod(1.0 - weights[p] for p in read(text))
