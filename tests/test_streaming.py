@@ -6,13 +6,14 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 import feed_oracle as fo
 from oracle import normal, rows_of
 from tremorlake.config import job_folder
 from tremorlake.operators.revisions import latest_revision
 from tremorlake.plans import questions
-from tremorlake.streaming import compaction, events, feeds
+from tremorlake.streaming import compaction, corrections, events, feeds
 
 
 def test_counts_equal_the_batch_counts(spark, sf001):
@@ -183,3 +184,20 @@ def test_an_unfinished_compaction_is_ignored(spark, sf0001):
     assert rows_of(events.read_counts(spark, root)) == before
     events.compact_counts(spark, root)
     assert rows_of(events.read_counts(spark, root)) == before
+
+
+@pytest.fixture(scope="module")
+def sf001_folders(spark, sf001, tmp_path_factory) -> str:
+    """The same tables, each stored as a folder of several files."""
+    root = str(tmp_path_factory.mktemp("folders"))
+    for name in ("feed_sources", "feed_snapshots", "quake_features"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("job", [
+    corrections.corrected_alerts,
+])
+def test_streams_read_tables_stored_as_folders(spark, sf001, sf001_folders, job):
+    got, want = (rows_of(job(spark, folder).drop("insert_date")) for folder in (sf001_folders, sf001))
+    assert got == want

@@ -25,13 +25,17 @@ MAX_FILES_PER_TRIGGER = 1000
 
 def landing_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
                    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Stream the Parquet files landed in ``folder`` (optionally only names matching ``file_glob``)."""
+    """Stream the Parquet files landed in ``folder`` (optionally only names matching ``file_glob``).
+
+    What matches ``file_glob`` may be a file or, as Spark writes tables, a folder of files.
+    """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if not file_glob:
+        return reader.parquet(folder)
+    # In braces a plain name is a pattern too, which may stand for a single file.
+    return reader.option("basePath", folder).parquet(f"{folder.rstrip('/')}/{{{file_glob}}}")
 
 
 def epoch_writer(folder: str) -> Callable[[DataFrame, int], None]:
