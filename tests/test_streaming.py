@@ -13,7 +13,7 @@ from oracle import normal, rows_of
 from tremorlake.config import job_folder
 from tremorlake.operators.revisions import latest_revision
 from tremorlake.plans import questions
-from tremorlake.streaming import compaction, corrections, events, feeds
+from tremorlake.streaming import compaction, corrections, events, feeds, silences
 
 
 def test_counts_equal_the_batch_counts(spark, sf001):
@@ -198,6 +198,7 @@ def sf001_folders(spark, sf001, tmp_path_factory) -> str:
 @pytest.mark.parametrize("job", [
     corrections.corrected_alerts,
     feeds.load_incremental,
+    silences.silent_sources,
 ])
 def test_streams_read_tables_stored_as_folders(spark, sf001, sf001_folders, job):
     got, want = (rows_of(job(spark, folder).drop("insert_date")) for folder in (sf001_folders, sf001))
