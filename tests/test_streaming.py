@@ -201,6 +201,7 @@ def sf001_folders(spark, sf001, tmp_path_factory) -> str:
     silences.silent_sources,
     events.stream_count_by_day_area,
     events.stream_latest_revision,
+    events.stream_strong_events,
 ])
 def test_streams_read_tables_stored_as_folders(spark, sf001, sf001_folders, job):
     got, want = (rows_of(job(spark, folder).drop("insert_date")) for folder in (sf001_folders, sf001))
