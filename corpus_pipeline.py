@@ -44,20 +44,29 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str,
                     weights: dict[str | None, float] | None = None) -> DataFrame:
-    """Drop what sources hold beyond their target ``weights``; without any, all documents stay."""
-    beyond = mix_sources(docs, weights).filter("not in_mix").select("doc_id").distinct()
-    return docs.join(beyond, "doc_id", "left_anti")
+    """Give every document its ``mix_place`` and drop what sources hold beyond their target ``weights``.
+
+    Read in the order of their places, the documents keep to the weights at every point.
+    Without any weights, all documents stay.
+    """
+    places = mix_sources(docs, weights).groupBy("doc_id").agg(
+        F.min(F.struct("slot", "before")).alias("mix_place"), F.bool_and("in_mix").alias("in_mix"))
+    docs = docs.drop("mix_place")
+    return (docs.join(places.filter("in_mix").drop("in_mix"), "doc_id")
+            .unionByName(docs.filter("doc_id is null"), allowMissingColumns=True))
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add each document's ``shard`` and its ``slot`` there, in place of columns of that name.
 
-    Rows are numbered once and placed by that number, so those without an id, or with the
-    same one, have slots of their own.
+    Slots follow the documents' places in the mix, if they have any, so that a shard read from
+    its start is mixed too.  Rows are numbered once and placed by that number, so those
+    without an id, or with the same one, have slots of their own.
     """
     rows = written(docs.drop("shard", "slot").withColumn("_row", F.monotonically_increasing_id()), "pipeline-rows")
-    placed = shard_documents(rows.select(F.col("_row").alias("doc_id"), "text", "lang", "source"))
-    return rows.join(placed.select(F.col("doc_id").alias("_row"), "shard", "slot"), "_row").drop("_row")
+    order = F.struct(*(c for c in ("mix_place", "_row") if c in rows.columns))
+    placed = shard_documents(rows.select(order.alias("doc_id"), "text", "lang", "source"))
+    return rows.join(placed.select("doc_id._row", "shard", "slot"), "_row").drop("_row", "mix_place")
 
 
 STAGES = [

@@ -130,6 +130,16 @@ def test_pipeline_gives_every_row_a_slot_of_its_own(spark, documents):
     assert sorted(r.text for r in got) == sorted(r[1] for r in rows) and all(r["size"] == r.doc_id for r in got)
 
 
+def test_pipeline_fills_shards_in_the_order_of_the_mix(spark, documents):
+    docs = documents([(k, _filler(k), "en", "big" if k < 1000 else "small", 1) for k in range(1500)])
+    place = {r.doc_id: (r.slot, r.before) for r in mix_sources(docs).collect()}
+    mixed = corpus_pipeline.balance_sources(spark, docs, "")
+    shards = {}
+    for r in corpus_pipeline.place_in_shards(spark, mixed, "").orderBy("slot").collect():
+        shards.setdefault(r.shard, []).append(place[r.doc_id])
+    assert sum(map(len, shards.values())) == 1500 and all(found == sorted(found) for found in shards.values())
+
+
 def test_pipeline_keeps_clean_documents_once(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     got = corpus_pipeline.run(spark, sf0001)
