@@ -12,7 +12,7 @@ from oracle import assert_same
 from tremorlake.functions.sphere import distance_km
 from tremorlake.operators.aftershocks import link_to_mainshocks
 from tremorlake.operators.components import connected_components
-from tremorlake.operators.swarms import find_swarms
+from tremorlake.operators.swarms import _cells_in_reach, find_swarms
 from tremorlake.plans import relations
 
 EVENT = "id string, mag double, time long, longitude double, latitude double"
@@ -85,6 +85,19 @@ def _swarms_by_all_pairs(rows, radius_km, window, min_events):
     return {ids[k]: (name, True) for k, name in swarm.items()} | beside
 
 
+def test_only_surroundings_that_may_hold_a_swarm_are_paired(spark, monkeypatch):
+    monkeypatch.setattr("tremorlake.operators.swarms.GROUP_CELLS", 100)
+    rng = random.Random(4)
+    crowd = {tuple(rng.randint(-20, 20) for _ in range(3)) + (rng.randint(-3, 3),): rng.randint(1, 4) for _ in range(3000)}
+    alone = {(1000 + 5 * k, -k, k, 7 * k): 9 for k in range(500)}
+    cells = spark.createDataFrame([(c, n) for c, n in (crowd | alone).items()], "cell struct<x long, y long, z long, time long>, n long")
+    got = {(tuple(r.cell), r.n, tuple(r.other), r.n_other) for r in _cells_in_reach(cells, 10).collect()}
+    near = lambda a, b: all(abs(x - y) <= reach for x, y, reach in zip(a, b, (2, 2, 2, 1)))
+    around = {a: [b for b in crowd if near(a, b)] for a in crowd}
+    assert got == {(a, crowd[a], b, crowd[b]) for a, others in around.items() if sum(crowd[b] for b in others) >= 10 for b in others}
+    assert len(got) > 1000
+
+
 @pytest.mark.parametrize("few_pairs", [1024, 4])  # the smaller one splits boxes many times
 def test_swarms_equal_all_pairs(spark, monkeypatch, few_pairs):
     monkeypatch.setattr("tremorlake.operators.swarms.FEW_PAIRS", few_pairs)

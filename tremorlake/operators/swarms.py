@@ -10,12 +10,15 @@ smaller boxes around their events, never by comparing all events of both.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.config import MS_PER_HOUR
-from tremorlake.functions.sphere import EARTH_KM, chord_km, distance_km, position
+from tremorlake.functions.sphere import chord_km, distance_km, position
 from tremorlake.operators.components import connected_components
 from tremorlake.sources.storage import written
 
@@ -24,6 +27,9 @@ FEW_PAIRS = 1024  # pairs of events in two boxes that are compared one by one in
 FINEST = 24  # times that boxes are halved at most
 ROUNDING = 1e-9  # relative error allowed for when boxes decide
 AXES = ("x", "y", "z", "time")
+REACH = {"x": 2, "y": 2, "z": 2, "time": 1}  # cells between neighbours at most, along each axis
+BLOCK = {"x": 16, "y": 16, "z": 16, "time": 8}  # cells of a block along each axis
+GROUP_CELLS = 1 << 14  # cells whose surroundings are searched together
 
 
 def _box(cube: float, slot: float, halvings: int = 0) -> Column:
@@ -32,15 +38,56 @@ def _box(cube: float, slot: float, halvings: int = 0) -> Column:
     return F.struct(*(F.floor(F.col(k) / F.lit(sides[k])).alias(k) for k in AXES))
 
 
-def _cells_in_reach(cells: DataFrame, cube: float) -> DataFrame:
-    """``cell, n, other, n_other`` for all pairs of cells that may hold neighbours, each with itself too."""
-    near = cells.select("cell", "n", "cell.*")
+def _pairs_in_reach(cells: pa.Table, min_events: int) -> pa.Table:
+    """Pairs of neighbouring cells within blocks, of which the first is ``own`` and has ``min_events`` around it."""
+    blocks = np.stack([cells[f"block_{k}"].to_numpy() for k in AXES], axis=1)
+    block = np.unique(blocks, axis=0, return_inverse=True)[1].reshape(-1)
+    place, strides = block.astype(np.int64), {}
+    for i, k in enumerate(AXES):
+        width = BLOCK[k] + 2 * REACH[k]
+        place = place * width + cells[k].to_numpy() - blocks[:, i] * BLOCK[k] + REACH[k]
+        strides = {axis: stride * width for axis, stride in strides.items()} | {k: 1}
+    order = np.argsort(place)
+    place, own = place[order], np.flatnonzero(cells["own"].to_numpy(zero_copy_only=False)[order])
+    upto = np.concatenate([[0], np.cumsum(cells["n"].to_numpy()[order])])
+    # Slots of time are innermost, so those in reach of a place lie side by side.
+    steps = [sum(strides[k] * d for k, d in zip(AXES, by)) for by in product(*(range(-REACH[k], REACH[k] + 1) for k in AXES[:3]))]
+    span = lambda at, step: (np.searchsorted(place, at + step - REACH["time"]), np.searchsorted(place, at + step + REACH["time"], "right"))
+    around = np.zeros(len(own), np.int64)
+    for step in steps:
+        low, high = span(place[own], step)
+        around += upto[high] - upto[low]
+    own = own[around >= min_events]
+    one, two = [own[:0]], [own[:0]]
+    for step in steps:
+        low, high = span(place[own], step)
+        for k in range(2 * REACH["time"] + 1):
+            found = low + k < high
+            one.append(own[found])
+            two.append((low + k)[found])
+    sides = {"": cells.take(order[np.concatenate(one)]), "other_": cells.take(order[np.concatenate(two)])}
+    return pa.table({f"{side}{c}": rows[c] for side, rows in sides.items() for c in (*AXES, "n")})
+
+
+def _cells_in_reach(cells: DataFrame, min_events: int) -> DataFrame:
+    """``cell, n, other, n_other`` for all pairs of cells that may hold neighbours, each with itself too.
+
+    ``cell`` is only one with at least ``min_events`` events around it; others hold no core event.
+    Cells meet in blocks of space and time.  Only those near a border are copied to the next
+    block, so what is shuffled does not depend on how many neighbours a cell could have.
+    """
+    groups = 1 + cells.count() // GROUP_CELLS
+    dealt = cells.select("cell.*", "n")
     for k in AXES:
-        reach = 1 if k == "time" else 2
-        near = near.withColumn(k, F.explode(F.sequence(F.col(k) - reach, F.col(k) + reach)))
-    centre = F.sqrt(sum(F.pow((F.col(k) + 0.5) * cube, 2) for k in AXES[:3]))
-    near = near.filter(F.abs(centre - EARTH_KM) <= cube).select("cell", "n", F.struct(*AXES).alias("other"))
-    return near.join(cells.select(F.col("cell").alias("other"), F.col("n").alias("n_other")), "other")
+        block = lambda by, k=k: F.floor((F.col(k) + by) / BLOCK[k])
+        dealt = dealt.withColumn(f"block_{k}", F.explode(F.sequence(block(-REACH[k]), block(REACH[k]))))
+    own = reduce(lambda a, b: a & b, (F.col(f"block_{k}") == F.floor(F.col(k) / BLOCK[k]) for k in AXES))
+    group = F.pmod(F.xxhash64(*(f"block_{k}" for k in AXES)), F.lit(groups))
+    schema = ", ".join(f"{side}{c} long" for side in ("", "other_") for c in (*AXES, "n"))
+    pairs = dealt.withColumns({"own": own, "group": group}).groupBy("group").applyInArrow(
+        lambda rows: _pairs_in_reach(rows, min_events), schema)
+    cell = lambda side: F.struct(*(F.col(f"{side}{k}").alias(k) for k in AXES))
+    return pairs.select(cell("").alias("cell"), "n", cell("other_").alias("other"), F.col("other_n").alias("n_other"))
 
 
 def _neighbours(events: DataFrame, near: DataFrame, others: DataFrame, radius_km: float, window: int) -> DataFrame:
@@ -102,12 +149,13 @@ def find_swarms(events: DataFrame, radius_km: float, window_hours: int, min_even
     cube = chord_km(radius_km) / CUBES_PER_RADIUS
     placed = events.select("id", "time", "longitude", "latitude").dropna().withColumns(position())
     placed = written(placed.withColumn("cell", _box(cube, window)), "swarm-events")
-    near = written(_cells_in_reach(placed.groupBy("cell").agg(F.count("*").alias("n")), cube), "swarm-cells")
+    cells = written(placed.groupBy("cell").agg(F.count("*").alias("n")), "swarm-cells")
+    near = written(_cells_in_reach(cells, min_events), "swarm-surroundings")
 
     # Cells with few events, but enough around them to hold a core event.
-    full = near.filter((F.col("cell") == F.col("other")) & (F.col("n") >= min_events)).select("cell")
-    around = near.filter(F.col("n") < min_events).groupBy("cell").agg(F.sum("n_other").alias("n")).filter(F.col("n") >= min_events)
-    unclear = placed.join(around.select("cell"), "cell", "left_semi")
+    itself = near.filter(F.col("cell") == F.col("other"))
+    full, around = itself.filter(F.col("n") >= min_events).select("cell"), itself.filter(F.col("n") < min_events).select("cell")
+    unclear = placed.join(around, "cell", "left_semi")
     crowded = (_neighbours(unclear, near, placed, radius_km, window).groupBy("id").count()
                .filter(F.col("count") >= min_events).select("id"))
     core = written(placed.join(full, "cell", "left_semi").unionByName(unclear.join(crowded, "id", "left_semi")), "swarm-cores")
@@ -120,7 +168,8 @@ def find_swarms(events: DataFrame, radius_km: float, window_hours: int, min_even
     swarms = named.join(reached, F.col("name") == F.col("node"), "left").select("cell", F.coalesce("component", "name").alias("swarm_id"))
     members = written(core.join(swarms, "cell"), "swarm-members")
 
-    edge = near.filter(F.col("n") < min_events).join(named.select(F.col("cell").alias("other")), "other", "left_semi")
+    edge = (near.filter(F.col("n_other") < min_events).join(named, "cell", "left_semi")
+            .select(F.col("other").alias("cell"), F.col("cell").alias("other")))
     beside = (_neighbours(placed, edge, members, radius_km, window).groupBy("id").agg(F.min("o_swarm_id"), F.lit(False))
               .join(core, "id", "left_anti"))
     return members.select("id", "swarm_id", F.lit(True).alias("is_core")).union(beside)
