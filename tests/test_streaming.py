@@ -177,6 +177,19 @@ def test_compaction_changes_no_row(spark, sf0001):
             assert again == rows
 
 
+def test_batches_are_landed_in_order_by_many_tasks(spark, tmp_path):
+    folder, source = str(tmp_path / "landed"), str(tmp_path / "source")
+    # Made-up arrivals: some at the same time, some at none.
+    rows = spark.range(4000).selectExpr("id", "if(id % 100 = 0, null, timestamp_seconds(1700000000 + id div 3 % 700)) as at")
+    rows.repartition(6).write.parquet(source)
+    per_batch = compaction.land_by_arrival(spark.read.parquet(source), "at", folder, 4)
+    landed = spark.read.parquet(folder)
+    assert rows_of(landed) == rows_of(rows) and per_batch > 1
+    spans = landed.groupBy("_metadata.file_path", "_metadata.file_modification_time").agg({"at": "min"}).collect()
+    starts = [r[2] for r in sorted(spans, key=lambda r: r[1])]
+    assert len(starts) == len(landed.inputFiles()) <= 4 * per_batch and starts[0] < starts[-1]
+
+
 def test_an_unfinished_compaction_is_ignored(spark, sf0001):
     root = job_folder(spark, "unfinished_compaction")
     before = rows_of(events.stream_count_by_day_area(spark, sf0001, root))
