@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 
@@ -185,3 +186,20 @@ def test_features_that_are_no_objects_keep_their_rows(spark, tmp_path):
     lifted = d.project_properties(spark, str(tmp_path))
     assert rows_of(lifted.select("snapshot_id", "pos")) == rows_of(exploded.select("snapshot_id", "pos")) == [(0, k) for k in range(6)]
     assert rows_of(lifted.where("id is not null").select("pos", "id", "mag", "time")) == [(0, "a", "2.310", 5), (5, "7.0", None, None)]
+
+
+def test_only_features_beside_odd_ones_are_written_again(spark, tmp_path, monkeypatch):
+    # Made-up documents: plain ones, and one that holds elements which are no features, a text that looks like one among them.
+    plain = '{"features": [{"id": "a", "properties": {"mag": 2.310}}, null, {"id": "b", "properties": 3}]}'
+    odd = '{"features": [5], "features": [{"id": "c", "properties": {"mag": 1.0}}, "{\\"id\\": \\"d\\"}", 5]}'
+    for name, bodies in {"plain": [plain], "both": [plain, odd]}.items():
+        (spark.createDataFrame([(k, 200, body) for k, body in enumerate(bodies)], "snapshot_id bigint, http_status int, body string")
+         .write.parquet(f"{tmp_path}/{name}/feed_snapshots.parquet"))
+    want = [(0, 0, "a", "2.310"), (0, 1, None, None), (0, 2, "b", None), (1, 0, "c", "1.0"), (1, 1, "d", None), (1, 2, None, None)]
+    for name, rows in {"plain": want[:3], "both": want}.items():
+        job = f"{tmp_path}/{name}/job"
+        monkeypatch.setattr(d, "job_folder", lambda *_, job=job: job)
+        assert rows_of(d.project_properties(spark, f"{tmp_path}/{name}").select("snapshot_id", "pos", "id", "mag")) == rows_of(spark.createDataFrame(
+            rows, "snapshot_id bigint, pos int, id string, mag string"))
+        assert os.path.exists(f"{job}/features") == (name == "both")
+    assert spark.read.text(f"{tmp_path}/both/job/features").count() == 3

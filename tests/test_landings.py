@@ -82,6 +82,11 @@ def test_copies_in_files_count_once_and_bodies_are_not_sorted(spark, tmp_path):
     assert not any("body" in line for line in sorts)
 
 
+def test_accepting_a_body_reads_it_once(spark):
+    accepted = parse_landings(_landings(spark)).where("accepted").select("snapshot_id")
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def test_latest_landing_per_key(spark):
     rows = [
         (1, 1, "day", DAY, dt.datetime(2024, 2, 1, 1), "u", 200, "{}"),

project_properties: read features straight from the written documents

Symptom: Every feature was written to disk and read again as a line of its own, although only documents with elements that are no objects need that.
Evidence: On 3,538 landings with 266,697 features it read 277,150 rows and used 0.45 GB of disk; the filter for good documents also parsed each body twice.
Fix: Plain documents are parsed from their written lines in one pass; only the features of mixed documents still get lines of their own. One comparison now tests that a body is a single JSON value, so it is parsed once for that.
Effect: at 1 GB of input CPU 417 -> 413 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.11 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1482 -> 1411 s, shuffle 2.88 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 24.26 -> 12.56 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 303 -> 303 MB; with hot keys, at 1 GB of input CPU 416 -> 395 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.11 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -76,7 +76,8 @@ def parse_landings(landings: DataFrame) -> DataFrame:
     own = F.xxhash64(body).cast("string")
     listed = F.from_json(F.concat(F.lit("["), body, F.lit(","), own, F.lit("]")), "ARRAY<STRING>",
                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    one_value = F.coalesce((F.size(listed) == 2) & (listed[1] == own), F.lit(False))
+    # One comparison covers length and hash: a filter computes each mention of ``listed`` anew.
+    one_value = F.coalesce(F.slice(listed, 2, 2) == F.array(own), F.lit(False))
     is_object = body.rlike(r"^[ \t\r\n]*\{")
     reason = (
         F.when(~ok_status, F.lit("http_status"))

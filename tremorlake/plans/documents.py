@@ -7,7 +7,7 @@ under one ``snapshot_id`` are copies and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.config import job_folder
@@ -127,20 +127,28 @@ def explode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 26 properties of every feature as columns, unparsed (times as epoch ms).
 
-    Documents, and then their features, are written as lines and read by the JSON source,
-    which keeps every number as it is spelled; parsing a column would turn 2.310 into 2.31.
-    A feature that is not an object gives a row without values.
+    Documents are written as lines and read by the JSON source, which keeps every number as
+    it is spelled; parsing a column would turn 2.310 into 2.31.  A feature that is not an
+    object gives a row without values.  Next to one, the source reads no feature of the
+    array, so the features of such mixed documents are written and read as lines of their own.
     """
-    folder = job_folder(spark, "properties")
-    good_documents(spark, data_dir).select(F.concat(
-        F.lit('{"snapshot_id":'), F.col("snapshot_id").cast("string"), F.lit(',"document":'),
+    folder, found = job_folder(spark, "properties"), Observation()
+    unread = F.from_json("body", "features ARRAY<STRUCT<id: STRING>>, unread STRING", {"columnNameOfCorruptRecord": "unread"})["unread"]
+    documents = good_documents(spark, data_dir).select("snapshot_id", "body", unread.isNotNull().alias("mixed"))
+    documents.observe(found, F.count_if("mixed").alias("mixed")).select(F.concat(
+        F.lit('{"snapshot_id":'), F.col("snapshot_id").cast("string"), F.when(F.col("mixed"), ',"mixed":').otherwise(',"document":'),
         bronze.one_line(F.col("body")), F.lit("}"))).write.text(f"{folder}/documents")
-    lines = spark.read.schema("snapshot_id BIGINT, document STRUCT<features: ARRAY<STRING>>").json(f"{folder}/documents")
-    exploded = explode(lines.select("snapshot_id", "document.features"))
-    feature = F.when(F.col("feature").startswith("{"), F.col("feature")).otherwise("null")
-    exploded.select(F.concat(F.lit('{"snapshot_id":'), F.col("snapshot_id").cast("string"), F.lit(',"pos":'), F.col("pos").cast("string"),
-                             F.lit(',"feature":'), feature, F.lit("}"))).write.text(f"{folder}/features")
-    return feat.property_text(spark.read.schema(f"snapshot_id BIGINT, pos INT, feature {FEATURE_STRUCT}").json(f"{folder}/features"))
+    lines = spark.read.schema(f"snapshot_id BIGINT, document STRUCT<features: ARRAY<{FEATURE_STRUCT}>>, "
+                              "mixed STRUCT<features: ARRAY<STRING>>").json(f"{folder}/documents")
+    features = explode(lines.select("snapshot_id", "document.features"))
+    if found.get["mixed"]:
+        exploded = explode(lines.select("snapshot_id", "mixed.features"))
+        feature = F.when(F.col("feature").startswith("{"), F.col("feature")).otherwise("null")
+        exploded.select(F.concat(F.lit('{"snapshot_id":'), F.col("snapshot_id").cast("string"), F.lit(',"pos":'), F.col("pos").cast("string"),
+                                 F.lit(',"feature":'), feature, F.lit("}"))).write.text(f"{folder}/features")
+        features = features.unionByName(
+            spark.read.schema(f"snapshot_id BIGINT, pos INT, feature {FEATURE_STRUCT}").json(f"{folder}/features"))
+    return feat.property_text(features)
 
 
 def _props(names):
